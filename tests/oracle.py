@@ -1,0 +1,73 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same stored tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = [
+    "weblog_topic", "shop_topic", "audit_topic", "hostalert_topic", "access_lines", "metric_samples",
+    "client_accounts", "client_imports", "paiements", "contrats", "employes",
+]
+
+
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 9)
+    if isinstance(value, dict):
+        return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    rows = df.collect()
+    return df.columns, [tuple(r) for r in rows]
+
+
+def compare(df, data_dir: str, sql: str, ignore: tuple[str, ...] = ()) -> None:
+    """Assert the DataFrame and the SQL give the same multiset of rows."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(data_dir, sql)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    keep = [i for i, c in enumerate(s_cols) if c not in ignore]
+    s = Counter(tuple(_norm(r[i]) for i in keep) for r in s_rows)
+    d = Counter(tuple(_norm(r[i]) for i in keep) for r in d_rows)
+    only_s = list((s - d).items())[:5]
+    only_d = list((d - s).items())[:5]
+    assert s == d, f"spark-only {only_s}\nduckdb-only {only_d}\ncounts {sum(s.values())} vs {sum(d.values())}"
