@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.operators import reports as RP
 from vigil.operators import web as W
 from vigil.plans.tables import topic
 from vigil.sources import records as R
@@ -84,3 +85,27 @@ def web_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the five web rules, per-IP mode off."""
     return W.web_alerts(web_records(spark, data_dir))
+
+
+def web_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.web_summary(web_stats(spark, data_dir))
+
+
+def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.status_share(web_stats(spark, data_dir))
+
+
+def method_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.method_share(web_stats(spark, data_dir))
+
+
+def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.top_pages(web_stats(spark, data_dir))
+
+
+def recent_web_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.recent_web_windows(web_stats(spark, data_dir))
+
+
+def suspicious_ip_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.suspicious_ip_list(web_stats(spark, data_dir))

@@ -23,6 +23,17 @@ def _with_object(records: DataFrame) -> DataFrame:
     )
 
 
+def _once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Evaluate ``cols`` exactly once per row.
+
+    The columns are produced by a one-element ``inline``. A generator is a
+    boundary the optimizer does not copy expressions across, so later filters
+    on the decoded fields (such as ``reason IS NULL``) cannot be pushed down
+    as repeated JSON parses.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """Rows that decoded, without the reason column."""
     return decoded.where(F.col("reason").isNull()).drop("reason")
@@ -48,11 +59,12 @@ def decode_web(records: DataFrame) -> DataFrame:
     ``raw`` keeps the value text for the event table.
     """
     v = F.col("_v")
-    df = _with_object(records).select(
-        "partition",
-        "offset",
+    df = _once(
+        _with_object(records),
+        F.col("partition"),
+        F.col("offset"),
         F.col("key").cast("string").alias("key"),
-        "timestamp",
+        F.col("timestamp"),
         v.isNull().alias("_bad"),
         parse_apache_time(get_text(v, "$.ts")).alias("_ts"),
         get_text(v, "$.ip").alias("ip"),
@@ -101,9 +113,10 @@ def decode_shop(records: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
     key = F.col("key").cast("string")
-    df = _with_object(records).select(
-        "partition",
-        "offset",
+    df = _once(
+        _with_object(records),
+        F.col("partition"),
+        F.col("offset"),
         F.when(key.isNull() | (key == ""), F.lit("unknown")).otherwise(key).alias("user_id"),
         get_text(v, "$.event_id").alias("event_id"),
         get_text(v, "$.session_id").alias("session_id"),
@@ -132,9 +145,10 @@ def decode_audit(records: DataFrame) -> DataFrame:
     timestamp.
     """
     v = F.col("_v")
-    df = _with_object(records).select(
-        "partition",
-        "offset",
+    df = _once(
+        _with_object(records),
+        F.col("partition"),
+        F.col("offset"),
         F.coalesce(parse_iso_time(get_text(v, "$.ts")), F.col("timestamp")).alias("ts"),
         F.coalesce(get_text(v, "$.user_db"), F.lit("unknown")).alias("user_db"),
         F.coalesce(get_text(v, "$.ip_source"), F.lit("")).alias("ip_source"),
@@ -166,9 +180,10 @@ def decode_host_alerts(records: DataFrame) -> DataFrame:
     broker timestamp. ``raw`` keeps the value text.
     """
     v = F.col("_v")
-    df = _with_object(records).select(
-        "partition",
-        "offset",
+    df = _once(
+        _with_object(records),
+        F.col("partition"),
+        F.col("offset"),
         F.coalesce(parse_iso_time(get_text(v, "$.timestamp")), F.col("timestamp")).alias("ts"),
         get_text(v, "$.rule.id").alias("rule_id"),
         get_text(v, "$.rule.description").alias("rule_description"),
