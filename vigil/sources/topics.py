@@ -24,10 +24,18 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored topic folder read as a stream, new files becoming new micro-batches."""
+    """A stored topic folder read as a stream, new files becoming new micro-batches.
+
+    A path naming one ``.parquet`` file is streamed from its folder, filtered
+    to that file name.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stripped = path.rstrip("/")
+    if stripped.endswith(".parquet"):
+        folder, name = stripped.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
