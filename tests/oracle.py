@@ -47,11 +47,11 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
     if isinstance(value, dict):
-        return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
+        return tuple(sorted(((_norm(k), _norm(v)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     return value
 
 
