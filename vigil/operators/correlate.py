@@ -198,12 +198,8 @@ def _incident(df: DataFrame) -> DataFrame:
     return df.select("ts", "rule", "severity", "description", "evidence", context.alias("context"))
 
 
-def correlate(events: DataFrame) -> DataFrame:
-    """All five correlation rules as one incident stream.
-
-    Incident: ts (the tick), rule, severity, description, evidence and a
-    context struct holding each rule's own fields.
-    """
+def correlate_each(events: DataFrame) -> DataFrame:
+    """All five rules, each computed on its own; the reference form of ``correlate``."""
     parts = [
         recon_to_exfil(events),
         multi_source_critical(events),
@@ -215,3 +211,132 @@ def correlate(events: DataFrame) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(_incident(part))
     return out
+
+
+# Rule number -> (rule name, look-back minutes, evidence per side).
+_RULES = {
+    1: ("RECON_TO_EXFIL", 5, 3),
+    2: ("MULTI_SOURCE_CRITICAL", 2, 2),
+    3: ("SUSTAINED_ATTACK", 3, 5),
+    4: ("WAZUH_LATERAL_MOVE", 5, 5),
+    5: ("WAZUH_FIM_CRITICAL", 5, 4),
+}
+
+
+def _memberships() -> Column:
+    """For one event, the (rule, key, side) entries of every rule it qualifies for.
+
+    Sides order evidence; side 2 counts for a rule but is never evidence.
+    """
+    src, sev, rule = F.col("source_type"), F.col("severity"), F.col("rule")
+    ip, host = F.col("ip_source"), F.col("host")
+    none = F.lit("")
+
+    def entry(number: int, key: Column, side: Column) -> Column:
+        return F.struct(F.lit(number).alias("r"), key.alias("key"), side.alias("side"))
+
+    recon = (src == "security") & (rule == "SUSPICIOUS_PATH")
+    dump = (src == "db") & (rule == "TABLE_DUMP")
+    critical = sev == "CRITICAL"
+    high = sev.isin(*HIGH_OR_CRITICAL)
+    entries = F.array(
+        F.when(recon, entry(1, none, F.when(ip != "", F.lit(0)).otherwise(F.lit(2)))).when(dump, entry(1, none, F.lit(1))),
+        F.when(critical & (src == "security"), entry(2, none, F.lit(0))).when(critical & (src == "db"), entry(2, none, F.lit(1))),
+        F.when((src == "security") & high & (ip != ""), entry(3, ip, F.lit(0))),
+        F.when((src == "wazuh") & (rule == "WAZUH_5720") & (ip != "") & (host != ""), entry(4, ip, F.lit(0))),
+        F.when((src == "wazuh") & high & rule.isin("WAZUH_550", "WAZUH_553"), entry(5, none, F.lit(0))),
+    )
+    return F.filter(entries, lambda x: x.isNotNull())
+
+
+def correlate(events: DataFrame) -> DataFrame:
+    """All five correlation rules in one pass over the events, as one incident stream.
+
+    Each qualifying event is expanded once into its (rule, key, tick) cells,
+    one for each minute tick whose look-back holds it; one aggregation then
+    yields every rule's counts and sets, and one bounded ranking yields every
+    rule's evidence. Incident: ts (the tick), rule, severity, description,
+    evidence and a context struct holding each rule's own fields.
+    """
+    lookback = F.element_at(F.create_map(*[x for n, (_, m, _) in _RULES.items() for x in (F.lit(n), F.lit(m))]), F.col("m.r"))
+    per_side = F.element_at(F.create_map(*[x for n, (_, _, e) in _RULES.items() for x in (F.lit(n), F.lit(e))]), F.col("r"))
+    minute = F.date_trunc("minute", F.col("ts"))
+    cells = (
+        events.select(*EVIDENCE_FIELDS, F.explode(_memberships()).alias("m"))
+        .select(
+            *EVIDENCE_FIELDS,
+            F.col("m.r").alias("r"),
+            F.col("m.key").alias("key"),
+            F.col("m.side").alias("side"),
+            F.explode(F.sequence(F.lit(1), lookback)).alias("k"),
+        )
+        .withColumn("tick", minute + F.make_interval(mins=F.col("k")))
+        .drop("k")
+    )
+    keys = ["r", "tick", "key"]
+    side0, side1, side2 = (F.col("side") == 0), (F.col("side") == 1), (F.col("side") == 2)
+    agg = cells.groupBy(*keys).agg(
+        F.count_if(side0).alias("n0"),
+        F.count_if(side1).alias("n1"),
+        F.count_if(side2).alias("n2"),
+        F.array_sort(F.collect_set(F.when(side0, F.col("rule")))).alias("rules0"),
+        F.array_sort(F.collect_set(F.when(side1, F.col("rule")))).alias("rules1"),
+        F.array_sort(F.collect_set(F.when(F.col("host") != "", F.col("host")))).alias("hosts"),
+    )
+    r = F.col("r")
+    fires = (
+        ((r == 1) & (F.col("n0") > 0) & (F.col("n1") > 0))
+        | ((r == 2) & (F.col("n0") > 0) & (F.col("n1") > 0))
+        | ((r == 3) & (F.size("rules0") >= 3))
+        | ((r == 4) & (F.size("hosts") >= 2))
+        | ((r == 5) & (F.size("hosts") > 0))
+    )
+    firing = agg.where(fires)
+    evidence_cells = cells.where(F.col("side") <= 1)
+    firsts = first_n_per_group(evidence_cells, keys + ["side"], _evidence_order(), max(e for _, _, e in _RULES.values()), "_rn")
+    firsts = firsts.where(F.col("_rn") <= per_side)
+    entry = F.struct(F.col("side"), F.col("_rn"), F.struct(*[F.col(c) for c in EVIDENCE_FIELDS]).alias("e"))
+    ev = firsts.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_ev")).select(
+        *keys, F.transform("_ev", lambda x: x["e"]).alias("evidence")
+    )
+    recon_ips = _first_distinct(
+        cells.where((F.col("r") == 1) & (F.col("side") == 0)), keys, F.col("ip_source"), 5, "recon_ips"
+    )
+    joined = firing.join(ev, keys, "left").join(recon_ips, keys, "left")
+    name = F.element_at(F.create_map(*[x for n, (nm, _, _) in _RULES.items() for x in (F.lit(n), F.lit(nm))]), r)
+    severity = F.when(r.isin(1, 2, 4), F.lit("CRITICAL")).otherwise(F.lit("HIGH"))
+    n_all = F.col("n0") + F.col("n1") + F.col("n2")
+    description = (
+        F.when(r == 1, F.format_string("%d web probes and %d sensitive table dumps within %s", F.col("n0") + F.col("n2"), F.col("n1"), F.lit("5 minutes")))
+        .when(r == 2, F.format_string("critical alerts from web (%d) and database (%d) within %s", F.col("n0"), F.col("n1"), F.lit("2 minutes")))
+        .when(r == 3, F.format_string("%s triggered %d web rules within %s", F.col("key"), F.size("rules0"), F.lit("3 minutes")))
+        .when(r == 4, F.format_string("%s logged in after failures on %d hosts within %s", F.col("key"), F.size("hosts"), F.lit("5 minutes")))
+        .otherwise(F.format_string("%d file integrity changes on %d hosts within %s", n_all, F.size("hosts"), F.lit("5 minutes")))
+    )
+    context = F.struct(
+        F.when(r.isin(3, 4), F.col("key")).cast("string").alias("ip"),
+        F.when(r == 1, F.coalesce(F.col("recon_ips"), F.array().cast("array<string>"))).alias("recon_ips"),
+        F.when(r == 2, F.col("rules0")).alias("security_rules"),
+        F.when(r == 2, F.col("rules1")).alias("db_rules"),
+        F.when(r == 3, F.col("rules0")).alias("rules"),
+        F.when(r.isin(4, 5), F.col("hosts")).alias("hosts"),
+        F.when(r == 1, F.col("n0") + F.col("n2")).cast("bigint").alias("recon_count"),
+        F.when(r == 1, F.col("n1")).cast("bigint").alias("db_dump_count"),
+        F.when(r == 2, F.col("n0")).cast("bigint").alias("security_count"),
+        F.when(r == 2, F.col("n1")).cast("bigint").alias("db_count"),
+        F.when(r.isin(3, 5), n_all).cast("bigint").alias("event_count"),
+        F.when(r == 4, F.size("hosts")).cast("bigint").alias("host_count"),
+    )
+    return joined.select(
+        F.col("tick").alias("ts"),
+        name.alias("rule"),
+        severity.alias("severity"),
+        description.alias("description"),
+        F.coalesce(F.col("evidence"), F.array().cast(evidence_type())).alias("evidence"),
+        context.alias("context"),
+    )
+
+
+def evidence_type() -> str:
+    fields = ",".join(f"{c}:{'timestamp' if c == 'ts' else 'string'}" for c in EVIDENCE_FIELDS)
+    return f"array<struct<{fields}>>"
