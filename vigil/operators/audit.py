@@ -249,6 +249,50 @@ def multi_table_access_from_activity(activity: DataFrame, min_tables: int = MIN_
     )
 
 
+def statement_alerts(
+    flagged: DataFrame,
+    sensitive: Sequence[str] = SENSITIVE_TABLES,
+    admins: Sequence[str] = ADMIN_ACCOUNTS,
+    size: str = WINDOW,
+) -> DataFrame:
+    """The three per-statement rules in one pass: each statement yields up to three alerts."""
+    hit = _sensitive(F.col("tables"), sensitive)
+    admin = F.col("user_db").isin(*admins)
+    query = F.substring("query_text", 1, QUERY_PREFIX)
+    nul = F.lit(None).cast("array<string>")
+
+    def alert(severity: str, rule: str, description: Column, tables: Column) -> Column:
+        return F.struct(
+            F.lit(severity).alias("severity"), F.lit(rule).alias("rule"), description.alias("description"),
+            tables.alias("tables"),
+        )
+
+    candidates = F.array(
+        F.when(
+            F.col("is_dump") & (F.size(hit) > 0),
+            alert("CRITICAL", "TABLE_DUMP", F.concat(F.lit("full read of sensitive tables: "), F.array_join(hit, ", ")), hit),
+        ),
+        F.when(
+            F.col("is_ddl") & ~admin,
+            alert("CRITICAL", "UNAUTHORIZED_DDL", F.concat(F.lit("schema or rights change by non-admin "), F.col("user_db")), nul),
+        ),
+        F.when(
+            F.col("is_recon") & ~admin,
+            alert("HIGH", "DB_RECON", F.concat(F.lit("system catalog probe by "), F.col("user_db")), nul),
+        ),
+    )
+    w = tumbling(F.col("ts"), size)
+    exploded = flagged.select(
+        w.start.alias("window_start"), w.end.alias("window_end"), "user_db", query.alias("query"), "partition", "offset",
+        F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("a"),
+    )
+    return exploded.select(
+        "window_start", "window_end", F.col("a.severity").alias("severity"), F.col("a.rule").alias("rule"),
+        F.col("a.description").alias("description"), "user_db", F.col("a.tables").alias("tables"), "query",
+        F.lit(None).cast("long").alias("count"), F.lit(None).cast("long").alias("rows"), "partition", "offset",
+    )
+
+
 def db_alerts(
     flagged: DataFrame,
     sensitive: Sequence[str] = SENSITIVE_TABLES,
@@ -260,22 +304,17 @@ def db_alerts(
 ) -> DataFrame:
     """The union of the six database rules.
 
-    The three per-statement rules are filters; the three per-window rules read
-    one shared per-(window, user) aggregation.
+    The three per-statement rules are one projection over the statements; the
+    three per-window rules read one shared per-(window, user) aggregation.
     """
     activity = activity_from_facts(db_activity_facts(flagged, sensitive, size))
-    per_statement = [
-        table_dump(flagged, sensitive, size),
-        unauthorized_ddl(flagged, admins, size),
-        db_recon(flagged, admins, size),
-    ]
     per_window = [
         high_query_volume_from_activity(activity, query_limit),
         high_rows_returned_from_activity(activity, rows_limit),
         multi_table_access_from_activity(activity, min_tables),
     ]
-    out = per_statement[0].select(*ALERT_COLUMNS)
-    for part in per_statement[1:] + per_window:
+    out = statement_alerts(flagged, sensitive, admins, size).select(*ALERT_COLUMNS)
+    for part in per_window:
         out = out.unionByName(part.select(*ALERT_COLUMNS))
     return out
 

@@ -20,6 +20,7 @@ from vigil.operators import web as W
 from vigil.plans.audit import flagged_statements
 from vigil.plans.tables import topic
 from vigil.plans.web import web_records
+from vigil.session import materialize
 from vigil.sources import records as R
 
 # The day the stored tables cover, used as the search look-back of the registered queries.
@@ -128,8 +129,12 @@ def file_integrity_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All incidents of the five correlation rules."""
-    return C.correlate(events(spark, data_dir))
+    """All incidents of the five correlation rules.
+
+    The event table feeds the rules' counts, evidence and recon IPs, so it is
+    computed once into the checkpoint folder when the session names one.
+    """
+    return C.correlate(materialize(events(spark, data_dir)))
 
 
 def evidence_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC session time so event times and windows are
@@ -46,3 +48,20 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df):
+    """Compute ``df`` once into a Parquet table under the cluster's checkpoint folder.
+
+    Used where one result feeds several branches of a plan; reading the table
+    back also cuts the lineage. A written table is computed once, where an
+    RDD checkpoint computes its input a second time to write it. Without a
+    checkpoint folder the DataFrame is returned as it is and recomputed per
+    branch.
+    """
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
