@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import reports as RP
 from vigil.operators import web as W
-from vigil.plans.tables import table
+from vigil.plans.tables import spread, table
 from vigil.sources import access_log as L
 
 
 def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.parse_access_log(table(spark, data_dir, "access_lines"))
+    return L.parse_access_log(spread(table(spark, data_dir, "access_lines")))
 
 
 def web_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
