@@ -1,0 +1,26 @@
+"""Correlation rules against their DuckDB statements."""
+
+import os
+
+import pytest
+
+from tests.oracle import compare
+from vigil.plans import correlate_sql as SC
+from vigil.plans import events as PE
+
+CASES = [
+    (PE.recon_to_exfil, SC.RECON_TO_EXFIL_SQL),
+    (PE.multi_source_critical, SC.MULTI_SOURCE_CRITICAL_SQL),
+    (PE.sustained_attack, SC.SUSTAINED_ATTACK_SQL),
+    (PE.lateral_movement, SC.LATERAL_MOVEMENT_SQL),
+    (PE.file_integrity_burst, SC.FILE_INTEGRITY_BURST_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_sql(spark, data_root, folder, query, sql):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    compare(query(spark, data_dir), data_dir, sql)
