@@ -249,3 +249,16 @@ def test_versioned_upsert_keeps_missing_actions(spark, tmp_path):
     assert [r["events_total"] for r in windows] == [6]
     actions = latest_rows(versions.select("window_start", F.explode("by_action").alias("action", "count"), "version"), ["window_start", "action"])
     assert sorted((r["action"], r["count"]) for r in actions.collect()) == [("click", 2), ("view", 6)]
+
+
+def test_global_rank_spreads_identical_rows(spark):
+    from vigil.functions.ranking import global_rank
+
+    rows = [("hot",)] * 300 + [(f"k{i:03d}",) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string").repartition(4)
+    ranked = global_rank(df, [F.col("k").asc()], partitions=4)
+    ranks = sorted(r["rank"] for r in ranked.collect())
+    assert ranks == list(range(1, 401))
+    first = {r["k"]: r["rank"] for r in ranked.where(F.col("k") != "hot").collect()}
+    assert first["k000"] == 301 and first["k099"] == 400
+    assert ranked.select(F.spark_partition_id().alias("p")).distinct().count() > 1

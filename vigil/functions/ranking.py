@@ -34,11 +34,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
 
     Rows are range-partitioned by the order, numbered within their partition,
     and shifted by the row count of all earlier partitions (a table of one row
-    per partition, broadcast).
+    per partition, broadcast). A row id breaks ties last, so many identical
+    rows are spread over several ranges instead of one; their relative order
+    is immaterial.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    full = list(order) + [F.col("_tie").asc()]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(n, *full).withColumn("_pid", F.spark_partition_id())
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*full)))
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -46,5 +50,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     )
     joined = numbered.join(F.broadcast(offsets), "_pid")
     return joined.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("long")).drop(
-        "_pid", "_rn", "_off"
+        "_pid", "_rn", "_off", "_tie"
     )
