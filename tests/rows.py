@@ -1,4 +1,4 @@
-"""Small hand-built inputs for boundary tests."""
+"""Small hand-built inputs for boundary tests; every record is made up for the tests."""
 
 from __future__ import annotations
 

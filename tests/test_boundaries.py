@@ -1,4 +1,8 @@
-"""Thresholds, text rules and quirks on hand-built rows."""
+"""Thresholds, text rules and quirks on hand-built rows.
+
+All inputs here are made up for the tests, including the deliberately broken
+JSON values, cut log lines and SQL statements.
+"""
 
 import datetime as dt
 

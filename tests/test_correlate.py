@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import _norm
+from tests.sqlcheck import _norm
 from vigil.operators import correlate as C
 from vigil.plans import events as PE
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import compare
+from tests.sqlcheck import compare
 from vigil.plans import correlate_sql as SC
 from vigil.plans import events as PE
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import _norm
+from tests.sqlcheck import _norm
 from vigil import run
 from vigil.operators import audit as A
 from vigil.operators import shop as S

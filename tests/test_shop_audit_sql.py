@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import compare
+from tests.sqlcheck import compare
 from vigil.plans import audit as PA
 from vigil.plans import audit_sql as SA
 from vigil.plans import shop as PS

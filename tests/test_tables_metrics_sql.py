@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import compare
+from tests.sqlcheck import compare
 from vigil.plans import business as PB
 from vigil.plans import business_sql as SB
 from vigil.plans import metrics as PM

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import compare
+from tests.sqlcheck import compare
 from vigil.plans import web as P
 from vigil.plans import web_sql as S
 

@@ -199,7 +199,7 @@ def _incident(df: DataFrame) -> DataFrame:
 
 
 def correlate_each(events: DataFrame) -> DataFrame:
-    """All five rules, each computed on its own; the reference form of ``correlate``."""
+    """All five rules, each computed on its own; the rule-by-rule form that ``correlate`` must equal."""
     parts = [
         recon_to_exfil(events),
         multi_source_critical(events),
