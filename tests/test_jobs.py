@@ -108,3 +108,28 @@ def test_bulk_load_matches_sequential_rule(spark, data_root, folder):
     ids = [r["id"] for r in loaded.collect()]
     top = accounts.agg(F.max("id")).first()[0]
     assert len(set(ids)) == len(ids) and min(ids) > top
+
+
+def test_event_stream_restart_stores_each_event_once(spark, small, tmp_path):
+    web, host = (os.path.join(small, f"{t}.parquet") for t in ("weblog_topic", "hostalert_topic"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    first = run.stream_events(spark, web, host, out, ck).count()
+    again = run.stream_events(spark, web, host, out, ck).count()
+    expected = PE.normalize_web_errors(spark, small).count() + PE.normalize_host_alerts(spark, small).count()
+    assert first == again == expected
+    stored = spark.read.parquet(os.path.join(out, "events"))
+    assert "event_date" in stored.columns
+
+
+def test_streamed_tally_equals_batch_tally(spark, small, tmp_path):
+    from vigil.operators import triage as T
+    from vigil.streaming import jobs as J
+
+    alerts = W.web_alerts(R.accepted(R.decode_web(read_topic_table(spark, os.path.join(small, "weblog_topic.parquet")))))
+    folder = str(tmp_path / "alerts")
+    alerts.repartition(4).write.parquet(folder)
+    stream = spark.readStream.schema(alerts.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    target = str(tmp_path / "tally")
+    J.run_tally(stream, "web", T.ALERT_LEVELS, target, str(tmp_path / "ck"))
+    streamed = _bag(spark.read.parquet(target))
+    assert streamed == _bag(T.severity_tally(alerts, "web", T.ALERT_LEVELS))

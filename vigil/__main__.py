@@ -19,6 +19,7 @@ JOBS = {
     "shop-stats": run.shop_stats,
     "db-detection": run.db_detection,
     "event-normalization": run.event_normalization,
+    "event-stream": run.stream_events,
     "correlation": run.correlation,
     "web-log-ingest": run.web_log_ingest,
     "access-log-replay": run.access_log_replay,

@@ -37,6 +37,18 @@ def severity_tally(alerts: DataFrame, stream: str, levels: Sequence[str]) -> Dat
     return counts.select(F.lit(stream).alias("stream"), F.inline(rows))
 
 
+def tally_from_counts(counts: DataFrame, stream: str, levels: Sequence[str]) -> DataFrame:
+    """The tally rows from per-severity counts (``severity, count``), zeros included."""
+    sums = counts.agg(
+        *[F.coalesce(F.sum(F.when(F.col("severity") == lv, F.col("count"))), F.lit(0)).cast("long").alias(f"c{i}")
+          for i, lv in enumerate(levels)]
+    )
+    rows = F.array(
+        *[F.struct(F.lit(lv).alias("severity"), F.col(f"c{i}").alias("count")) for i, lv in enumerate(levels)]
+    )
+    return sums.select(F.lit(stream).alias("stream"), F.inline(rows))
+
+
 def explain_alerts(
     alerts: DataFrame, stream: str, ts: Column, catalog: Mapping[str, str] = RULE_CATALOG, fallback: str = FALLBACK
 ) -> DataFrame:

@@ -192,3 +192,55 @@ def client_bulk_load(spark: SparkSession, accounts: str, imports: str, out: str)
     stored = spark.read.parquet(_p(out, "loaded"))
     B.append_rows(stored, _p(out, "clients"))
     return stored
+
+
+def stream_events(
+    spark: SparkSession,
+    web_source: str,
+    host_source: str,
+    out: str,
+    checkpoint: str,
+    web_alerts_table: str | None = None,
+    db_alerts_table: str | None = None,
+    db_host: str = N.DB_HOST,
+) -> DataFrame:
+    """Normalize web errors and host alerts as streams into the event table.
+
+    Each micro-batch is written to ``<out>/events/source=<s>/batch=<N>``,
+    partitioned by ``event_date``; a replayed batch overwrites its own folder,
+    so a restart never stores an event twice. Alert tables written by the web
+    and database jobs (versioned, latest per window) are added as the
+    ``security`` and ``db`` sources when given. Returns the event table.
+    """
+
+    def writer(source_name: str):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            path = _p(out, "events", f"source={source_name}", f"batch={batch_id}")
+            batch.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+        return handle
+
+    streams = [
+        ("web", lambda rec: N.with_event_date(N.normalize_web_errors(R.accepted(R.decode_web(rec)))), web_source),
+        ("wazuh", lambda rec: N.with_event_date(N.normalize_host_alerts(R.accepted(R.decode_host_alerts(rec)))), host_source),
+    ]
+    for name, transform, source in streams:
+        query = (
+            transform(stream_topic_table(spark, source))
+            .writeStream.option("checkpointLocation", _p(checkpoint, f"events_{name}"))
+            .foreachBatch(writer(name))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    if web_alerts_table:
+        alerts = read_latest(spark, web_alerts_table, ["window_start"])
+        N.with_event_date(N.normalize_web_alerts(alerts)).write.mode("overwrite").partitionBy("event_date").parquet(
+            _p(out, "events", "source=security", "batch=0")
+        )
+    if db_alerts_table:
+        alerts = spark.read.parquet(db_alerts_table)
+        N.with_event_date(N.normalize_db_alerts(alerts, db_host)).write.mode("overwrite").partitionBy(
+            "event_date"
+        ).parquet(_p(out, "events", "source=db", "batch=0"))
+    return spark.read.option("basePath", _p(out, "events")).parquet(_p(out, "events")).drop("source", "batch")
