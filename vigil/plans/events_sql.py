@@ -174,3 +174,7 @@ TOP_ALERT_IPS_SQL = EVENTS_WITH + """
 SELECT (row_number() OVER (ORDER BY events DESC, ip))::INTEGER AS "rank", ip, events, critical, sources, rules, first_ts, last_ts
 FROM q ORDER BY events DESC, ip LIMIT 20
 """
+
+WEB_DETECTION_JOB_SQL = "WITH " + WEB_RECORDS_CTE + "," + WEB_ALERTS_CTE + """
+SELECT window_start, window_end, severity, rule, description, ip, "count", rate, paths, user_agents FROM web_alerts
+"""

@@ -171,3 +171,96 @@ SELECT tot.window_start, tot.window_start + INTERVAL 10 SECOND AS window_end, re
        bytes_total, status_classes, top_paths, methods, suspicious_ips
 FROM tot JOIN cls USING (window_start) JOIN mth USING (window_start) JOIN pth USING (window_start)
 """
+
+# Reports over the statistics rows.
+_STATS = WEB_STATS_SQL.rstrip().rstrip(";")
+_STATS_WITH = "WITH stats AS (" + _STATS + ")\n"
+
+WEB_SUMMARY_SQL = _STATS_WITH + """
+SELECT (SELECT count(*) FROM stats)::BIGINT AS windows,
+       (SELECT coalesce(sum(requests_total), 0) FROM stats)::BIGINT AS requests,
+       (SELECT coalesce(sum(bytes_total), 0) FROM stats)::DOUBLE / (1024.0 * 1024.0) AS megabytes,
+       (SELECT count(DISTINCT ip) FROM (SELECT unnest(suspicious_ips) AS ip FROM stats))::BIGINT AS suspicious_ips
+"""
+
+STATUS_SHARE_SQL = _STATS_WITH + """
+, c AS (SELECT "key" AS status_class, sum("value")::BIGINT AS "count" FROM (SELECT unnest(map_entries(status_classes), recursive := true) FROM stats) GROUP BY "key")
+SELECT (row_number() OVER (ORDER BY status_class))::INTEGER AS "rank", status_class, "count",
+       100.0::DOUBLE * "count" / (CASE WHEN (SELECT sum("count") FROM c) = 0 THEN 1 ELSE (SELECT sum("count") FROM c) END) AS pct
+FROM c
+"""
+
+METHOD_SHARE_SQL = _STATS_WITH + """
+, m AS (SELECT "key" AS method, sum("value")::BIGINT AS "count" FROM (SELECT unnest(map_entries(methods), recursive := true) FROM stats) GROUP BY "key"),
+g AS (SELECT coalesce(sum("value"), 0) AS grand FROM (SELECT unnest(map_entries(status_classes), recursive := true) FROM stats))
+SELECT (row_number() OVER (ORDER BY "count" DESC, method))::INTEGER AS "rank", method, "count",
+       100.0::DOUBLE * "count" / (CASE WHEN grand = 0 THEN 1 ELSE grand END) AS pct
+FROM m, g
+"""
+
+TOP_PAGES_SQL = _STATS_WITH + """
+, p AS (SELECT "key" AS path, sum("value")::BIGINT AS "count" FROM (SELECT unnest(map_entries(top_paths), recursive := true) FROM stats) GROUP BY "key")
+SELECT (row_number() OVER (ORDER BY "count" DESC, path))::INTEGER AS "rank", path, "count"
+FROM p ORDER BY "count" DESC, path LIMIT 10
+"""
+
+RECENT_WEB_WINDOWS_SQL = _STATS_WITH + """
+, r AS (SELECT * FROM stats ORDER BY window_start DESC LIMIT 10)
+SELECT (row_number() OVER (ORDER BY window_start))::INTEGER AS "rank", window_start, requests_total, unique_ips,
+       (bytes_total // 1024)::BIGINT AS kilobytes, len(suspicious_ips) > 0 AS suspicious
+FROM r
+"""
+
+SUSPICIOUS_IP_LIST_SQL = _STATS_WITH + """
+SELECT (row_number() OVER (ORDER BY ip))::INTEGER AS "rank", ip
+FROM (SELECT DISTINCT unnest(suspicious_ips) AS ip FROM stats)
+"""
+
+HIGH_5XX_RATE_PER_IP_SQL = _W + _RATES + """
+, ips AS (SELECT DISTINCT window_start, ip FROM web WHERE status BETWEEN 500 AND 599)
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, 'HIGH' AS severity,
+       'HIGH_5XX_RATE' AS rule, printf('5xx responses: %d of %d requests, above 0.2', n5, total) AS description,
+       ip, n5::BIGINT AS "count", ((2000 * n5 + total) // (2 * total)) / 1000.0 AS rate
+FROM t JOIN ips USING (window_start) WHERE n5 > 0.20 * total
+"""
+
+SUSPICIOUS_PATH_ALERTS_PER_IP_SQL = _W + """
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, 'HIGH' AS severity,
+       'SUSPICIOUS_PATH' AS rule,
+       'probe paths requested: ' || array_to_string(list_sort(list(DISTINCT path)), ', ') AS description,
+       ip, list_sort(list(DISTINCT path)) AS paths
+FROM web
+WHERE path IN ('/.env', '/etc/passwd', '/wp-admin/', '/admin/', '/phpmyadmin/', '/.git/config',
+               '/config.php', '/backup.sql', '/wp-login.php', '/login')
+GROUP BY window_start, ip
+"""
+
+# Access-log lines parsed by the combined log format, matched from the start of the trimmed line.
+ACCESS_CTE = r"""
+lines AS (
+    SELECT file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM access_lines
+),
+matched AS (
+    SELECT file_name, line_no,
+           regexp_extract(t, '^(\S+) \S+ \S+ \[([^\]]+)\] "(\S+) (\S+) \S+" (\d{3}) (\d+|-) "[^"]*" "([^"]*)"',
+                          ['ip', 'time', 'method', 'path', 'status', 'size', 'ua']) AS g,
+           regexp_matches(t, '^(\S+) \S+ \S+ \[([^\]]+)\] "(\S+) (\S+) \S+" (\d{3}) (\d+|-) "[^"]*" "([^"]*)"') AS ok
+    FROM lines
+),
+parsed AS (
+    SELECT file_name, line_no, g.ip AS ip, try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') AS ts, g.method AS method,
+           g.path AS path, g.status::INTEGER AS status,
+           CASE WHEN g.size = '-' THEN 0 ELSE try_cast(g.size AS BIGINT) END AS bytes, g.ua AS ua
+    FROM matched WHERE ok
+),
+web AS (
+    SELECT *, to_timestamp((epoch_us(ts) // 10000000) * 10) AS window_start
+    FROM parsed WHERE ts IS NOT NULL AND bytes IS NOT NULL
+)
+"""
+
+WEB_LOG_INGEST_JOB_SQL = "WITH " + ACCESS_CTE + """
+SELECT file_name, line_no, ip, ts, method, path, status, bytes, ua FROM web
+"""
+
+ACCESS_LOG_REPLAY_JOB_SQL = "WITH " + ACCESS_CTE + WEB_STATS_SQL[len(_W):]
