@@ -73,3 +73,8 @@ SELECT (row_number() OVER (ORDER BY window_start DESC))::INTEGER AS "rank", wind
        unique_users, revenue
 FROM shop_stats ORDER BY window_start DESC LIMIT 10
 """
+
+# The shop window table (statistics without the per-action map).
+SHOP_WINDOW_TABLE_SQL = _S + """
+SELECT window_start, window_end, events_total, unique_users, revenue FROM shop_stats
+"""
