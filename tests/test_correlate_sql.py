@@ -14,6 +14,10 @@ CASES = [
     (PE.sustained_attack, SC.SUSTAINED_ATTACK_SQL),
     (PE.lateral_movement, SC.LATERAL_MOVEMENT_SQL),
     (PE.file_integrity_burst, SC.FILE_INTEGRITY_BURST_SQL),
+    (PE.incidents, SC.CORRELATION_JOB_SQL),
+    (PE.evidence_rows, SC.EVIDENCE_ROWS_SQL),
+    (PE.severity_tally, SC.SEVERITY_TALLY_SQL),
+    (PE.explain_alerts, SC.EXPLAIN_ALERTS_SQL),
 ]
 
 
