@@ -266,3 +266,20 @@ def test_global_rank_spreads_identical_rows(spark):
     first = {r["k"]: r["rank"] for r in ranked.where(F.col("k") != "hot").collect()}
     assert first["k000"] == 301 and first["k099"] == 400
     assert ranked.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+
+
+def test_sustained_attack_fires_on_three_high_rules(spark):
+    t0 = BASE + dt.timedelta(seconds=5)
+    rows = [
+        _event(t0, "security", "CRITICAL", "HIGH_REQUEST_RATE", ip="7.7.7.7"),
+        _event(t0 + dt.timedelta(seconds=20), "security", "HIGH", "HIGH_5XX_RATE", ip="7.7.7.7"),
+        _event(t0 + dt.timedelta(seconds=70), "security", "HIGH", "SUSPICIOUS_PATH", ip="7.7.7.7"),
+        _event(t0, "security", "HIGH", "HIGH_5XX_RATE", ip="8.8.8.8"),
+    ]
+    out = C.sustained_attack(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    # Ticks 08:02 and 08:03 see all three rules; 08:01 sees two, 08:04 only the last.
+    assert sorted(r["ts"].minute for r in out) == [2, 3]
+    assert all(r["ip"] == "7.7.7.7" and r["event_count"] == 3 and len(r["evidence"]) == 3 for r in out)
+    assert out[0]["rules"] == ["HIGH_5XX_RATE", "HIGH_REQUEST_RATE", "SUSPICIOUS_PATH"]
+    one = C.correlate(spark.createDataFrame(rows, EVENT_SCHEMA)).where(F.col("rule") == "SUSTAINED_ATTACK")
+    assert one.count() == 2

@@ -15,6 +15,8 @@ CASES = [
     (PE.lateral_movement, SC.LATERAL_MOVEMENT_SQL),
     (PE.file_integrity_burst, SC.FILE_INTEGRITY_BURST_SQL),
     (PE.incidents, SC.CORRELATION_JOB_SQL),
+    (PE.recon_to_exfil_per_ip, SC.RECON_TO_EXFIL_PER_IP_SQL),
+    (PE.sustained_attack_per_ip, SC.SUSTAINED_ATTACK_PER_IP_SQL),
     (PE.evidence_rows, SC.EVIDENCE_ROWS_SQL),
     (PE.severity_tally, SC.SEVERITY_TALLY_SQL),
     (PE.explain_alerts, SC.EXPLAIN_ALERTS_SQL),

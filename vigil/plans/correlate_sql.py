@@ -7,7 +7,7 @@ table expression so the incident stream and its reports can combine them.
 """
 
 from vigil.operators.triage import FALLBACK, RULE_CATALOG
-from vigil.plans.events_sql import EVENTS_WITH
+from vigil.plans.events_sql import EVENTS_PER_IP_WITH, EVENTS_WITH
 
 _FIELDS = 'ts, source_type, severity, rule, description, ip_source, "user", host'
 _STRUCT = ("{'ts': ts, 'source_type': source_type, 'severity': severity, 'rule': rule, 'description': description, "
@@ -136,6 +136,9 @@ SUSTAINED_ATTACK_SQL = _R + "SELECT * FROM r3"
 LATERAL_MOVEMENT_SQL = _R + "SELECT * FROM r4"
 FILE_INTEGRITY_BURST_SQL = _R + "SELECT * FROM r5"
 
+RECON_TO_EXFIL_PER_IP_SQL = EVENTS_PER_IP_WITH + RULES_CTE + "SELECT * FROM r1"
+SUSTAINED_ATTACK_PER_IP_SQL = EVENTS_PER_IP_WITH + RULES_CTE + "SELECT * FROM r3"
+
 CORRELATION_JOB_SQL = _R + "SELECT ts, rule, severity, description, evidence, context FROM incidents"
 
 EVIDENCE_ROWS_SQL = _R + """

@@ -122,7 +122,31 @@ events AS (
 )
 """
 
+# Web alerts with per-IP mode on: the 5xx rule names each IP with a 5xx response,
+# and probe-path alerts are per window and IP.
+WEB_ALERTS_PER_IP_CTE = (
+    WEB_ALERTS_CTE.replace(
+        """'HIGH_5XX_RATE',
+           printf('5xx responses: %d of %d requests, above 0.2', n5, total), NULL, n5::BIGINT,
+           ((2000 * n5 + total) // (2 * total)) / 1000.0, NULL, NULL
+    FROM web_rates WHERE n5 > 0.20 * total""",
+        """'HIGH_5XX_RATE',
+           printf('5xx responses: %d of %d requests, above 0.2', n5, total), ip, n5::BIGINT,
+           ((2000 * n5 + total) // (2 * total)) / 1000.0, NULL, NULL
+    FROM web_rates JOIN (SELECT DISTINCT window_start, ip FROM web WHERE status BETWEEN 500 AND 599) USING (window_start)
+    WHERE n5 > 0.20 * total""",
+    )
+    .replace(
+        "'probe paths requested: ' || array_to_string(list_sort(list(DISTINCT path)), ', '), NULL, NULL, NULL,",
+        "'probe paths requested: ' || array_to_string(list_sort(list(DISTINCT path)), ', '), ip, NULL, NULL,",
+    )
+    .replace(f"FROM web WHERE path IN {_PATHS} GROUP BY window_start", f"FROM web WHERE path IN {_PATHS} GROUP BY window_start, ip")
+)
+
 EVENTS_WITH = "WITH " + WEB_RECORDS_CTE + "," + WEB_ALERTS_CTE + "," + AUDIT_CTE + "," + HOST_CTE + "," + NORMALIZED_CTE
+EVENTS_PER_IP_WITH = (
+    "WITH " + WEB_RECORDS_CTE + "," + WEB_ALERTS_PER_IP_CTE + "," + AUDIT_CTE + "," + HOST_CTE + "," + NORMALIZED_CTE
+)
 _EIGHT = 'ts, source_type, severity, rule, description, ip_source, "user", host'
 _TEN = _EIGHT + ", tags, raw"
 
