@@ -142,13 +142,13 @@ SELECT window_start, {_END}, severity, rule, description, user_db, tables, query
 
 DB_USER_DAY_PROFILE_SQL = _A + """
 , prof AS (
-    SELECT ts::DATE AS day, user_db, count(*)::BIGINT AS statements, sum(rows_returned)::BIGINT AS rows,
+    SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, user_db, count(*)::BIGINT AS statements, sum(rows_returned)::BIGINT AS rows,
            list_sort(list_distinct(flatten(list(list_intersect(tables, ['clients', 'paiements', 'employes', 'contrats']))))) AS sensitive_tables
     FROM flagged GROUP BY ALL
 ),
 al AS (
     SELECT day, user_db, map_from_entries(list({'k': rule, 'v': n} ORDER BY rule)) AS alerts
-    FROM (SELECT window_start::DATE AS day, user_db, rule, count(*)::BIGINT AS n FROM db_alerts GROUP BY ALL)
+    FROM (SELECT (window_start AT TIME ZONE 'UTC')::DATE AS day, user_db, rule, count(*)::BIGINT AS n FROM db_alerts GROUP BY ALL)
     GROUP BY ALL
 )
 SELECT day, user_db, statements, rows, sensitive_tables, coalesce(alerts, MAP {}::MAP(VARCHAR, BIGINT)) AS alerts
