@@ -35,12 +35,15 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="vigil", description="Run a vigil job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser = argparse.ArgumentParser(prog="vigil", description="Run a vigil job.", add_help=False)
+    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     known, rest = parser.parse_known_args(argv)
+    if known.job is None:
+        parser.print_help()
+        return
     fn = JOBS[known.job]
     params = [p for p in inspect.signature(fn).parameters if p != "spark"]
-    sub = argparse.ArgumentParser(prog=f"vigil {known.job}")
+    sub = argparse.ArgumentParser(prog=f"vigil {known.job}", description=(fn.__doc__ or "").strip().split("\n")[0])
     for name in params:
         sub.add_argument(f"--{name.replace('_', '-')}", dest=name, type=_value)
     args = {k: v for k, v in vars(sub.parse_args(rest)).items() if v is not None}
