@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.frames import shared
 from vigil.functions.time import tumbling
 
 # Business tables whose full reads are sensitive.
@@ -69,13 +70,13 @@ def with_flags(
     recon = F.lit(False)
     for name in system_names:
         recon = recon | lowered.contains(name)
-    return audit.select(
+    return shared(audit.select(
         "*",
         referenced_tables(F.col("query_text")).alias("tables"),
         (lowered.contains("select *") & ~lowered.contains("where")).alias("is_dump"),
         F.col("query_type").isin(*ddl_keywords).alias("is_ddl"),
         recon.alias("is_recon"),
-    )
+    ))
 
 
 def classify_queries(flagged: DataFrame) -> DataFrame:
@@ -102,15 +103,17 @@ def db_activity_facts(flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_T
     facts = exploded.groupBy("window", "user_db", F.col("d.kind").alias("kind"), F.col("d.item").alias("item")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rows_returned").alias("rows")
     )
-    return facts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "user_db",
-        "kind",
-        "item",
-        "n",
-        "rows",
-        F.col("item").isin(*sensitive).alias("sensitive"),
+    return shared(
+        facts.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "user_db",
+            "kind",
+            "item",
+            "n",
+            "rows",
+            F.col("item").isin(*sensitive).alias("sensitive"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.frames import shared
 from vigil.functions.time import tumbling
 
 WINDOW = "10 seconds"
@@ -26,10 +27,14 @@ def shop_window_facts(events: DataFrame, size: str = WINDOW) -> DataFrame:
         F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(0).cast("decimal(20,6)").alias("p")),
     )
     exploded = events.select(tumbling(F.col("ts"), size).alias("window"), F.explode(dims).alias("d"))
-    return exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key")).agg(
+    facts = exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("d.p").alias("revenue")
-    ).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "kind", "key", "n", "revenue"
+    )
+    return shared(
+        facts.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "kind", "key", "n",
+            "revenue",
+        )
     )
 
 

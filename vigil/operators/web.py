@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.frames import shared
 from vigil.functions.numbers import int_div, ratio_half_up
 from vigil.functions.time import tumbling
 
@@ -170,9 +171,11 @@ def web_window_facts(web: DataFrame, size: str = WINDOW) -> DataFrame:
         F.struct(F.lit("path").alias("kind"), F.col("path").alias("key"), F.lit(0).cast("long").alias("b")),
     )
     exploded = _windowed(web, size).select("window", F.explode(dims).alias("d"))
-    return exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("d.b").cast("long").alias("bytes")
-    ).select(*_bounds(), "kind", "key", "n", "bytes")
+    return shared(
+        exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("d.b").cast("long").alias("bytes"))
+        .select(*_bounds(), "kind", "key", "n", "bytes")
+    )
 
 
 def _entries_map(kind: str) -> Column:
@@ -248,11 +251,12 @@ def web_detection_facts(
     exploded = _windowed(web, size).select(
         "window", F.explode(dims).alias("d"), is4.cast("long").alias("c4"), is5.cast("long").alias("c5")
     )
-    return exploded.groupBy(
+    facts = exploded.groupBy(
         "window", F.col("d.kind").alias("kind"), F.col("d.ip").alias("ip"), F.col("d.item").alias("item")
     ).agg(
         F.count(F.lit(1)).alias("n"), F.sum("c4").alias("n4xx"), F.sum("c5").alias("n5xx")
-    ).select(*_bounds(), "kind", "ip", "item", "n", "n4xx", "n5xx")
+    )
+    return shared(facts.select(*_bounds(), "kind", "ip", "item", "n", "n4xx", "n5xx"))
 
 
 def _alert_frame(df: DataFrame, **cols: Column) -> DataFrame:
