@@ -32,3 +32,9 @@ def test_query_matches_sql(spark, data_root, folder, query, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     compare(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bulk_load_matches_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    compare(PB.client_bulk_load(spark, data_dir), data_dir, SB.CLIENT_BULK_LOAD_JOB_SQL)
