@@ -133,3 +133,15 @@ def test_streamed_tally_equals_batch_tally(spark, small, tmp_path):
     J.run_tally(stream, "web", T.ALERT_LEVELS, target, str(tmp_path / "ck"))
     streamed = _bag(spark.read.parquet(target))
     assert streamed == _bag(T.severity_tally(alerts, "web", T.ALERT_LEVELS))
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path):
+    from vigil.__main__ import main
+
+    out = str(tmp_path / "ingest")
+    main(["web-log-ingest", "--lines", os.path.join(small, "access_lines.parquet"), "--out", out])
+    counts = spark.read.parquet(os.path.join(out, "counts")).first()
+    lines = spark.read.parquet(os.path.join(small, "access_lines.parquet")).count()
+    assert counts["parsed"] + counts["rejected"] == lines
+    published = spark.read.parquet(os.path.join(out, "published"))
+    assert published.count() == counts["parsed"] and published.where("key IS NULL").count() == 0
