@@ -20,11 +20,12 @@ def shop_window_facts(events: DataFrame, size: str = WINDOW) -> DataFrame:
     """Per-window facts from one aggregation of decoded shop events.
 
     ``action`` facts count each action's events and sum their price;
-    ``user`` facts list the window's distinct users.
+    ``user`` facts list the window's distinct users. A price of 10^22 or more is
+    no amount and adds nothing.
     """
     dims = F.array(
-        F.struct(F.lit("action").alias("kind"), F.col("action").alias("key"), F.col("price").cast("decimal(20,6)").alias("p")),
-        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(0).cast("decimal(20,6)").alias("p")),
+        F.struct(F.lit("action").alias("kind"), F.col("action").alias("key"), F.col("price").try_cast("decimal(28,6)").alias("p")),
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(0).cast("decimal(28,6)").alias("p")),
     )
     exploded = events.select(tumbling(F.col("ts"), size).alias("window"), F.explode(dims).alias("d"))
     facts = exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key")).agg(

@@ -148,7 +148,7 @@ def _decide(rows: DataFrame) -> DataFrame:
     return joined.select(*[c for c in rows.columns if c != "state"], state.alias("state"))
 
 
-def bulk_load(existing: DataFrame, incoming: DataFrame, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def bulk_load(existing: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load new client rows unless their client number or email is taken.
 
     Rows are taken in order of created_at, numero_client, email (nulls last).
@@ -172,7 +172,7 @@ def bulk_load(existing: DataFrame, incoming: DataFrame, max_rounds: int = 1000)
     rows = free.withColumn("state", F.lit("open"))
     can_checkpoint = checkpoint_root(spark) is not None
     previous = None
-    for _ in range(max_rounds):
+    while True:
         rows = _decide(rows)
         if can_checkpoint:
             rows = rows.checkpoint(eager=True)
@@ -184,8 +184,6 @@ def bulk_load(existing: DataFrame, incoming: DataFrame, max_rounds: int = 1000)
         previous = None if can_checkpoint else rows
         if open_left == 0:
             break
-    else:
-        raise RuntimeError("bulk load did not settle")
     max_id = existing.agg(F.max("id")).first()[0] or 0
     loaded = rows.where(F.col("state") == "loaded")
     loaded = global_rank(loaded, [F.col("ord").asc()], name="_n").withColumn("id", F.col("_n") + F.lit(max_id))

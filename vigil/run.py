@@ -59,7 +59,7 @@ def _windowed(spark: SparkSession, job: J.WindowedJob, decode, source: str, out:
 
 
 def web_stats(
-    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 minutes",
+    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "7 hours",
     limit: int = W.REQUEST_LIMIT, top: int = W.TOP_PATHS, close_at_end: bool = True,
 ) -> DataFrame:
     """Traffic statistics per window, published keyed by window_start."""
@@ -69,7 +69,7 @@ def web_stats(
 
 
 def web_detection(
-    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 minutes",
+    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "7 hours",
     paths: Sequence[str] = W.SUSPICIOUS_PATHS, agents: Sequence[str] = W.OFFENSIVE_AGENTS,
     request_limit: int = W.REQUEST_LIMIT, limit_5xx: float = W.LIMIT_5XX, limit_4xx: float = W.LIMIT_4XX,
     per_ip: bool = False, close_at_end: bool = True,
@@ -81,7 +81,7 @@ def web_detection(
 
 
 def shop_stats(
-    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 minutes", close_at_end: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "7 hours", close_at_end: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Shop statistics upserted into a window table and a per-action count table."""
     job = J.shop_stats_job()
@@ -96,7 +96,7 @@ def shop_stats(
 
 
 def db_detection(
-    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "10 minutes",
+    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "7 hours",
     sensitive: Sequence[str] = A.SENSITIVE_TABLES, admins: Sequence[str] = A.ADMIN_ACCOUNTS,
     query_limit: int = A.QUERY_LIMIT, rows_limit: int = A.ROWS_LIMIT, min_tables: int = A.MIN_TABLES,
     close_at_end: bool = True,
@@ -131,8 +131,7 @@ def event_normalization(
     web_alerts = W.web_alerts(web_rows)
     db_alerts = A.db_alerts(A.with_flags(R.accepted(R.decode_audit(read_topic_table(spark, audit_source)))))
     events = N.normalize(web_alerts, db_alerts, web_rows, R.accepted(host_dec), db_host)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    events.write.mode("overwrite").partitionBy("event_date").parquet(_p(out, "events"))
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(_p(out, "events"))
     N.ingest_counts(web_alerts, db_alerts, web_dec, host_dec).write.mode("overwrite").parquet(_p(out, "ingest_counts"))
     R.rejected(web_dec).write.mode("overwrite").parquet(_p(out, "rejects", "web"))
     R.rejected(host_dec).write.mode("overwrite").parquet(_p(out, "rejects", "wazuh"))
