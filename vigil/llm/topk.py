@@ -54,6 +54,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
                     cuts = np.linspace(0, width, SLICES + 1).astype(int)
                     partial = [q[:, i:j] @ b[:, i:j].T for i, j in zip(cuts, cuts[1:])]
                     least = dict(zip(row.c_ids, row.c_scores)) if cutoff and row.c_ids is not None else {}
+                    found = []
                     for n, query in enumerate(row.q_ids):
                         if query in least:
                             near = np.flatnonzero(np.any([p[n] * SLICES >= least[query] for p in partial], axis=0))
@@ -62,7 +63,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
                         near = near[ids[near] != query]
                         total = sum(p[n][near] for p in partial)
                         best = near[np.lexsort((ids[near], -total))[:k]]
-                        yield pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": sum(p[n][best] for p in partial).astype(np.int64)})
+                        found.append((np.full(len(best), query), ids[best], sum(p[n][best] for p in partial)))
+                    columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)]
+                    yield pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], columns)))
 
         return run
 
