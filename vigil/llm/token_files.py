@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.storage import stored
+from vigil.llm.storage import shared_folder, stored
 from vigil.llm.tokens import word_ids
 
 SEPARATOR = 49407
@@ -81,5 +81,5 @@ def document_tokens(spark: SparkSession, sf_dir: str, vocabulary: str | None = N
     """Token count of each document, read back from flat token files of all documents."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    written = write(docs, f"{spark.sparkContext.getCheckpointDir()}/tokens-{uuid.uuid4().hex}", vocabulary)
+    written = write(docs, f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}", vocabulary)
     return written.join(scan(written.select("path").distinct()), ["path", "place"]).select("doc_id", "n_tokens")
