@@ -40,6 +40,14 @@ def test_shop_job_tables_and_rerun(spark, small, tmp_path):
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == rejected
 
 
+def test_rerun_publishes_no_window_again(spark, small, tmp_path):
+    source, out, ck = os.path.join(small, "weblog_topic.parquet"), str(tmp_path / "out"), str(tmp_path / "ck")
+    run.web_stats(spark, source, out, ck)
+    published = spark.read.parquet(os.path.join(out, "published")).count()
+    run.web_stats(spark, source, out, ck)
+    assert spark.read.parquet(os.path.join(out, "published")).count() == published > 0
+
+
 def test_web_detection_job_matches_batch(spark, small, tmp_path):
     source = os.path.join(small, "weblog_topic.parquet")
     alerts = run.web_detection(spark, source, str(tmp_path / "out"), str(tmp_path / "ck"))

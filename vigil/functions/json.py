@@ -30,8 +30,16 @@ def object_of(value: Column) -> Column:
 
 
 def object_of_text(text: Column) -> Column:
-    """Parse text holding a JSON object into a VARIANT, null otherwise."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    """Parse text that is exactly one JSON object into a VARIANT, null otherwise.
+
+    The parser stops after the first value, whatever follows. The text is
+    therefore read as the first element of an array whose second is the text's
+    hash: only a text that is one whole value leaves the hash in that place.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(pair), lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.variant_get(p, "$[0]", "variant")))
+    return F.when(text.rlike(r"^\s*\{"), whole[0])
 
 
 def _field(v: Column, path: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +37,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     and shifted by the row count of all earlier partitions (a table of one row
     per partition, broadcast). A row id breaks ties last, so many identical
     rows are spread over several ranges instead of one; their relative order
-    is immaterial.
+    is immaterial. The numbered rows are persisted and read for both the
+    counts and the ranks: two computations would sample different ranges.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     full = list(order) + [F.col("_tie").asc()]
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = tied.repartitionByRange(n, *full).withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*full)))
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*full))).persist(StorageLevel.MEMORY_AND_DISK)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

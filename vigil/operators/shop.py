@@ -115,3 +115,24 @@ def latest_shop_windows(windows: DataFrame, n: int = 10) -> DataFrame:
         "unique_users",
         "revenue",
     )
+
+
+def shop_sessions(events: DataFrame) -> DataFrame:
+    """One row per visit (user and session): duration, pages, cart additions, purchases, revenue.
+
+    Records that share an event_id are deliveries of one event; the first to
+    arrive counts. Records without one all count, each in a group of its own.
+    """
+    own = F.when(F.col("event_id").isNull(), F.struct("partition", "offset"))
+    event = F.struct("user_id", "session_id", "page", "action", "price", "ts")
+    first = F.min_by(event, F.struct("timestamp", "partition", "offset"))
+    once = events.groupBy("event_id", own.alias("own")).agg(first.alias("e")).select("e.*")
+    return once.groupBy("user_id", "session_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("page").alias("pages"),
+        F.count_if(F.col("action") == "add_to_cart").alias("cart_adds"),
+        F.count_if(F.col("action") == "purchase").alias("purchases"),
+        _cents(F.coalesce(F.sum(F.col("price").try_cast("decimal(28,6)")), F.lit(0))).alias("revenue"),
+    )

@@ -15,7 +15,11 @@ def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed shop events with user id from the key; rejects are set aside."""
-    return shop_events(spark, data_dir)
+    return shop_events(spark, data_dir).drop("timestamp")
+
+
+def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.shop_sessions(shop_events(spark, data_dir))
 
 
 def shop_stats(spark: SparkSession, data_dir: str) -> DataFrame:

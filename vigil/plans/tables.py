@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.session import configure
 from vigil.sources.topics import read_topic_table
 
 
@@ -27,5 +28,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored topic table with the broker reader's columns."""
+    """A stored topic table with the broker reader's columns.
+
+    The session gets the settings that decoding relies on.
+    """
+    configure(spark)
     return spread(read_topic_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet"))

@@ -49,11 +49,17 @@ def _rejects_stream(spark: SparkSession, decode, source: str, out: str, checkpoi
     )
 
 
+def _closed(spark: SparkSession, target: str) -> bool:
+    """Whether a closing pass, which has an odd version, wrote the newest rows of a table."""
+    newest = read_versions(spark, target).agg(F.max("version")).first()[0]
+    return newest is not None and newest % 2 == 1
+
+
 def _windowed(spark: SparkSession, job: J.WindowedJob, decode, source: str, out: str, checkpoint: str, delay: str,
               close_at_end: bool) -> DataFrame:
     _rejects_stream(spark, decode, source, out, checkpoint)
     result = J.run_stream(job, stream_topic_table(spark, source), _p(out, job.name), _p(checkpoint, job.name), delay)
-    if close_at_end:
+    if close_at_end and (result.read_any or not _closed(spark, _p(out, job.name))):
         J.finalize(job, read_topic_table(spark, source), _p(out, job.name), result)
     return J.current(spark, job, _p(out, job.name))
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC session time so event times and windows are
 # epoch-aligned instants, ANSI arithmetic, and adaptive execution so skewed
-# windows and small outputs are re-planned at run time.
+# windows and small outputs are re-planned at run time. A JSON object that names
+# a field twice keeps the last one.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -51,17 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def materialize(df):
-    """Compute ``df`` once into a Parquet table under the cluster's checkpoint folder.
+    """Compute ``df`` once, into a Parquet table under the cluster's checkpoint folder.
 
     Used where one result feeds several branches of a plan; reading the table
     back also cuts the lineage. A written table is computed once, where an
     RDD checkpoint computes its input a second time to write it. Without a
-    checkpoint folder the DataFrame is returned as it is and recomputed per
-    branch.
+    checkpoint folder the DataFrame is persisted instead.
     """
     root = checkpoint_root(df.sparkSession)
     if not root:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

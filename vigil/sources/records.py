@@ -124,6 +124,7 @@ def decode_shop(records: DataFrame) -> DataFrame:
         get_text(v, "$.action").alias("action"),
         F.coalesce(get_number(v, "$.price"), F.lit(0.0)).alias("price"),
         F.coalesce(parse_iso_time(get_text(v, "$.ts")), F.col("timestamp")).alias("ts"),
+        F.col("timestamp"),
         v.isNull().alias("_bad"),
     )
     reason = _first_reason(
@@ -132,7 +133,7 @@ def decode_shop(records: DataFrame) -> DataFrame:
     )
     return df.select(
         "partition", "offset", "user_id", "event_id", "session_id", "page", "action", "price", "ts",
-        reason.alias("reason"),
+        "timestamp", reason.alias("reason"),
     )
 
 
