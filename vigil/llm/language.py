@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.texts import map_texts
+
 LETTER = re.compile(r"[^\W\d_]")
 SYMBOLS = 100
 BLOCK = 1 << 20
@@ -93,7 +95,7 @@ def predict(docs: DataFrame, model: Languages) -> DataFrame:
             found = [shared.value.predict(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return map_texts(docs, run, "lang_pred string, score double")
 
 
 def held_out() -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.llm.texts import map_texts
+
 #: Label and wording. <<n>> stands for up to n words of any kind, [[...]] may be absent.
 TEMPLATES = [
     ("mit", "mit license"),
@@ -97,8 +99,8 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataF
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    columns = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    return map_texts(docs, run, columns)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

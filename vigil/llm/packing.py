@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
+from vigil.llm.texts import map_texts
 from vigil.llm.tokens import word_ids
 
 BUCKETS = 256
@@ -34,7 +35,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
                     out.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_texts(docs, run, "piece int, start long, length long, ids_crc32 long")
 
 
 def reduce_by_dominance(left: list[int]) -> list[tuple[int, list[int]]]:

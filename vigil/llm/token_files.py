@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import shared_folder, stored
+from vigil.llm.texts import map_texts
 from vigil.llm.tokens import word_ids
 
 SEPARATOR = 49407
@@ -39,7 +40,7 @@ def write(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": frame["doc_id"], "path": path, "place": np.arange(place, place + len(frame))})
                 place += len(frame)
 
-    return stored(docs.select("doc_id", "text").mapInPandas(run, "doc_id long, path string, place long"))
+    return stored(map_texts(docs, run, "path string, place long"))
 
 
 def scan(paths: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,29 +12,73 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.texts import map_texts
+
 WORD = re.compile(r"\w+")
 
 
 def terms(text: str | None) -> set[str]:
-    """A text's distinct words, and the first four letters of longer ones with a mark."""
+    """A text's distinct words and their stems of four letters.
+
+    A stem is marked -, and also + if two words share it and ++ if more do, since
+    one ordinary word can begin like a family of abusive ones.
+    """
     words = set(WORD.findall((text or "").lower()))
-    return words | {w[:4] + "-" for w in words if len(w) > 4}
+    stems = Counter(w[:4] for w in words if len(w) > 4)
+    return words | {s + "-" for s in stems} | {s + "+" for s, n in stems.items() if n > 1} | {s + "++" for s, n in stems.items() if n > 2}
 
 
 @dataclass
 class Severity:
-    """P(grade > k) = sigmoid(weights . terms - cuts[k]); the weights serve every cut."""
+    """P(grade > k) = sigmoid(weights . terms - cuts[k]); the weights serve every cut.
+
+    A text's known terms form a vector of length one, so its size counts little.
+    """
 
     weights: dict[str, float]
     cuts: np.ndarray
 
     def expected(self, text: str | None) -> float:
         """Expected grade of a text, from 0 to the number of cuts."""
-        score = sum(self.weights.get(t, 0.0) for t in terms(text)) if self.weights else 0.0
+        found = [self.weights[t] for t in terms(text) & self.weights.keys()]
+        score = sum(found) / max(1, len(found)) ** 0.5
         return float((1 / (1 + np.exp(np.clip(self.cuts - score, -30, 30)))).sum())
 
 
-def fit(rows: DataFrame, vocabulary: int = 500, min_rows: int = 10, steps: int = 400) -> Severity:
+def solve(x: np.ndarray, above: np.ndarray, ridge: float = 0.3, steps: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and cuts with the least log loss over all cuts, by Newton's method.
+
+    ``above`` says for each row and cut whether the row's grade exceeds the cut.
+    The loss is convex; the ridge keeps weights finite where classes separate.
+    """
+    width, levels = x.shape[1], above.shape[1]
+    at = np.concatenate([np.zeros(width), -np.log((above.sum(0) + 0.5) / ((~above).sum(0) + 0.5))])
+    penalty = np.concatenate([np.full(width, ridge), np.full(levels, 1e-3)])
+
+    def loss(at: np.ndarray) -> float:
+        score = (x @ at[:width])[:, None] - at[width:]
+        return float((np.logaddexp(0, score) - above * score).sum() + penalty @ at**2 / 2)
+
+    now = loss(at)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(np.clip(at[width:] - (x @ at[:width])[:, None], -30, 30)))
+        error, spread = p - above, p * (1 - p)
+        slope = np.concatenate([x.T @ error.sum(1), -error.sum(0)]) + penalty * at
+        curve = np.diag(penalty)
+        curve[:width, :width] += x.T @ (x * spread.sum(1)[:, None])
+        curve[:width, width:] = -x.T @ spread
+        curve[width:, :width] = curve[:width, width:].T
+        curve[width:, width:] += np.diag(spread.sum(0))
+        step, size = np.linalg.solve(curve, slope), 1.0
+        while size > 1e-6 and loss(at - size * step) > now:
+            size /= 2
+        at, before, now = at - size * step, now, loss(at - size * step)
+        if before - now < 1e-6 * before:
+            break
+    return at[:width], np.sort(at[width:])
+
+
+def fit(rows: DataFrame, vocabulary: int = 500, min_rows: int = 5) -> Severity:
     """Fit on labelled rows (text, grade from 0); the caller bounds their number.
 
     Terms that are more frequent in graded texts than in clean ones make the
@@ -54,24 +99,18 @@ def fit(rows: DataFrame, vocabulary: int = 500, min_rows: int = 10, steps: int =
         return Severity({}, np.array([30.0]))
     counted = sets.select("grade", F.explode("terms").alias("term")).groupBy("term").agg(F.count_if(F.col("grade") > 0).alias("p"), F.count_if(F.col("grade") == 0).alias("q"))
     odds = F.log((F.col("p") + 0.5) / (rest + 1)) - F.log((F.col("q") + 0.5) / (clean + 1))
-    top = counted.where(F.col("p") >= max(min_rows, 0.02 * rest)).withColumn("odds", odds).where("odds > 2").orderBy(F.desc("odds"), F.desc("p"), "term").limit(vocabulary)
+    top = counted.where(F.col("p") >= max(min_rows, 0.01 * rest)).withColumn("odds", odds).where("odds > 2").orderBy(F.desc("odds"), F.desc("p"), "term").limit(vocabulary)
     index = {r["term"]: k for k, r in enumerate(top.collect())}
     known = F.array(*map(F.lit, index)) if index else F.array().cast("array<string>")
     data = sets.select("grade", F.array_intersect("terms", known).alias("terms")).collect()
     sets.unpersist()
     grades = np.array([r["grade"] for r in data])
-    x = np.zeros((len(data), len(index)), dtype=np.float32)
+    x = np.zeros((len(data), len(index)), dtype=np.float64)
     for i, r in enumerate(data):
-        x[i, [index[t] for t in r["terms"]]] = 1
+        x[i, [index[t] for t in r["terms"]]] = max(1, len(r["terms"])) ** -0.5
     above = grades[:, None] > np.arange(grades.max())[None, :]
-    weights, cuts = np.zeros(len(index)), np.linspace(1, 2, above.shape[1])
-    speed_w, speed_c = np.zeros_like(weights), np.zeros_like(cuts)
-    for _ in range(steps):
-        error = 1 / (1 + np.exp(np.clip(cuts - (x @ weights)[:, None], -30, 30))) - above
-        speed_w = 0.9 * speed_w - 0.5 * (x.T @ error.sum(axis=1) / rest + 1e-3 * weights)
-        speed_c = 0.9 * speed_c + 0.5 * (error.sum(axis=0) / len(data))
-        weights, cuts = np.maximum(weights + speed_w, 0), np.sort(cuts + speed_c)
-    return Severity({t: float(weights[k]) for t, k in index.items() if weights[k] > 0}, cuts)
+    weights, cuts = solve(x, above)
+    return Severity({t: float(weights[k]) for t, k in index.items()}, cuts)
 
 
 def severity(docs: DataFrame, model: Severity) -> DataFrame:
@@ -81,7 +120,7 @@ def severity(docs: DataFrame, model: Severity) -> DataFrame:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "severity": [model.expected(t) for t in frame["text"]]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, severity double")
+    return map_texts(docs, run, "severity double")
 
 
 def fit_labels(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> Severity:
