@@ -67,8 +67,8 @@ def test_db_detection_job_matches_batch(spark, small, tmp_path):
 def test_event_table_rerun_stores_each_event_once(spark, small, tmp_path):
     args = [os.path.join(small, f"{t}.parquet") for t in ("weblog_topic", "audit_topic", "hostalert_topic")]
     out = str(tmp_path / "out")
-    first = run.event_normalization(spark, *args, out).count()
-    second = run.event_normalization(spark, *args, out).count()
+    first = run.event_normalization(spark, *args, out, str(tmp_path / "ck")).count()
+    second = run.event_normalization(spark, *args, out, str(tmp_path / "ck")).count()
     assert first == second == PE.events(spark, small).count()
     counts = {r["source_type"]: r for r in spark.read.parquet(os.path.join(out, "ingest_counts")).collect()}
     web_total = read_topic_table(spark, args[0]).count()

@@ -124,24 +124,31 @@ def db_detection(
 
 
 def event_normalization(
-    spark: SparkSession, web_source: str, audit_source: str, host_source: str, out: str, db_host: str = N.DB_HOST,
+    spark: SparkSession, web_source: str, audit_source: str, host_source: str, out: str, checkpoint: str,
+    db_host: str = N.DB_HOST,
 ) -> DataFrame:
-    """Normalize all four sources into the event table, partitioned by UTC day.
+    """Add the new records of all four sources to the event table.
 
-    Partitions are overwritten dynamically, so running twice over the same
-    input leaves each event once. Ingest counts are written beside it.
+    Web errors and host alerts are appended as they come; web and database
+    alerts are those of the detection jobs, which run first, and are written
+    anew, since late records can change a window's alerts. Running again adds
+    only what is new. Rejects lie beside each source's output, and ingest counts
+    cover all records so far.
     """
-    web_dec = R.decode_web(read_topic_table(spark, web_source))
-    host_dec = R.decode_host_alerts(read_topic_table(spark, host_source))
-    web_rows = R.accepted(web_dec)
-    web_alerts = W.web_alerts(web_rows)
-    db_alerts = A.db_alerts(A.with_flags(R.accepted(R.decode_audit(read_topic_table(spark, audit_source)))))
-    events = N.normalize(web_alerts, db_alerts, web_rows, R.accepted(host_dec), db_host)
-    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(_p(out, "events"))
+    web_alerts = web_detection(spark, web_source, _p(out, "web"), _p(checkpoint, "web"))
+    db_alerts = db_detection(spark, audit_source, _p(out, "db"), _p(checkpoint, "db"))
+    _rejects_stream(spark, R.decode_host_alerts, host_source, _p(out, "wazuh"), _p(checkpoint, "wazuh"))
+    stream_events(spark, web_source, host_source, out, checkpoint)
+    for name, events in (("security", N.normalize_web_alerts(web_alerts)), ("db", N.normalize_db_alerts(db_alerts, db_host))):
+        target = _p(out, "events", f"source={name}", "batch=0")
+        N.with_event_date(events).write.mode("overwrite").partitionBy("event_date").parquet(target)
+    web_dec, host_dec = R.decode_web(read_topic_table(spark, web_source)), R.decode_host_alerts(read_topic_table(spark, host_source))
     N.ingest_counts(web_alerts, db_alerts, web_dec, host_dec).write.mode("overwrite").parquet(_p(out, "ingest_counts"))
-    R.rejected(web_dec).write.mode("overwrite").parquet(_p(out, "rejects", "web"))
-    R.rejected(host_dec).write.mode("overwrite").parquet(_p(out, "rejects", "wazuh"))
-    return spark.read.parquet(_p(out, "events"))
+    return _event_table(spark, out)
+
+
+def _event_table(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.option("basePath", _p(out, "events")).parquet(_p(out, "events")).drop("source", "batch")
 
 
 def correlation(spark: SparkSession, events_path: str, out: str) -> DataFrame:
@@ -205,17 +212,12 @@ def stream_events(
     host_source: str,
     out: str,
     checkpoint: str,
-    web_alerts_table: str | None = None,
-    db_alerts_table: str | None = None,
-    db_host: str = N.DB_HOST,
 ) -> DataFrame:
     """Normalize web errors and host alerts as streams into the event table.
 
     Each micro-batch is written to ``<out>/events/source=<s>/batch=<N>``,
     partitioned by ``event_date``; a replayed batch overwrites its own folder,
-    so a restart never stores an event twice. Alert tables written by the web
-    and database jobs (versioned, latest per window) are added as the
-    ``security`` and ``db`` sources when given. Returns the event table.
+    so a restart never stores an event twice. Returns the event table.
     """
 
     def writer(source_name: str):
@@ -238,14 +240,4 @@ def stream_events(
             .start()
         )
         query.awaitTermination()
-    if web_alerts_table:
-        alerts = read_latest(spark, web_alerts_table, ["window_start"])
-        N.with_event_date(N.normalize_web_alerts(alerts)).write.mode("overwrite").partitionBy("event_date").parquet(
-            _p(out, "events", "source=security", "batch=0")
-        )
-    if db_alerts_table:
-        alerts = spark.read.parquet(db_alerts_table)
-        N.with_event_date(N.normalize_db_alerts(alerts, db_host)).write.mode("overwrite").partitionBy(
-            "event_date"
-        ).parquet(_p(out, "events", "source=db", "batch=0"))
-    return spark.read.option("basePath", _p(out, "events")).parquet(_p(out, "events")).drop("source", "batch")
+    return _event_table(spark, out)
