@@ -1,5 +1,7 @@
 """Jobs that stop and go on with more records. All records are made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.rows import at, audit_statement, topic_frame, web_request
@@ -34,3 +36,13 @@ def test_event_table_of_two_slices_equals_one_run(spark, tmp_path):
         tables[name] = sorted(map(str, events.select(*kept).collect()))
         assert spark.read.parquet(str(tmp_path / name / "out" / "db" / "rejects")).count() == 1
     assert tables["whole"] == tables["sliced"] and len(tables["whole"]) >= 6
+
+
+def test_second_bulk_load_adds_nobody(spark, data_root, tmp_path):
+    accounts, imports = str(tmp_path / "accounts"), os.path.join(data_root, "sf0.001", "client_imports.parquet")
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "client_accounts.parquet")).write.parquet(accounts)
+    before = spark.read.parquet(accounts).count()
+    loaded = run.client_bulk_load(spark, accounts, imports, str(tmp_path / "first")).count()
+    assert run.client_bulk_load(spark, accounts, imports, str(tmp_path / "second")).count() == 0 < loaded
+    table = spark.read.parquet(accounts)
+    assert table.count() == table.select("id").distinct().count() == before + loaded

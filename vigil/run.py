@@ -197,12 +197,15 @@ def access_log_replay(spark: SparkSession, lines: str, out: str, limit: int = W.
 
 
 def client_bulk_load(spark: SparkSession, accounts: str, imports: str, out: str) -> DataFrame:
-    """Append importable clients to the client table folder and count the skipped rows."""
+    """Append importable clients to the client table ``accounts``, a folder, and count the skipped rows.
+
+    Running again finds them in the table and adds nobody.
+    """
     loaded, skipped = B.bulk_load(spark.read.parquet(accounts), spark.read.parquet(imports))
     loaded.write.mode("overwrite").parquet(_p(out, "loaded"))
     skipped.agg(F.count(F.lit(1)).alias("skipped")).write.mode("overwrite").parquet(_p(out, "skipped_count"))
     stored = spark.read.parquet(_p(out, "loaded"))
-    B.append_rows(stored, _p(out, "clients"))
+    B.append_rows(stored, accounts)
     return stored
 
 
