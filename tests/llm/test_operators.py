@@ -48,6 +48,21 @@ def test_url_rules_and_templates(spark):
     assert len(found) == len(rows) and {r["verdict"] for r in found.values()} == {"allow", "block"}
 
 
+def verdicts(spark, rows, rules):
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    return {rows[r["page_id"]]: r for r in urls.judge(pages, rules).collect()}
+
+
+def test_pages_without_a_rule_follow_like_paths_of_other_hosts(spark):
+    rules = [("com", "/en/", "block"), ("com", "/de/", "allow")]
+    rows = [f"http://h{k % 4}.com/{part}/{k}" for part in ("en", "de") for k in range(40)]
+    rows += ["http://x.org/en/7", "http://x.org/de/7", "http://x.org/de/7/more", "http://x.org/other", "http://x.org"]
+    found = verdicts(spark, rows, rules)
+    assert [found[u]["rule"] for u in rows[80:]] == [None] * 5
+    assert [found[u]["verdict"] for u in rows[80:]] == ["block", "allow", "allow", "allow", "allow"]
+    assert found["http://x.org/en/7"]["purity"] > 0.9 and found["http://x.org/other"]["purity"] is None
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(5)
     v = dice.integers(-20, 20, (300, 7))

@@ -1,10 +1,12 @@
-"""URLs allowed or blocked by rules and, beyond them, by templates of their host's paths."""
+"""URLs allowed or blocked by rules and, beyond them, by templates of paths."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.storage import stored
+
 #: Host, path prefix and verdict. A rule holds for the host and its subdomains; the longest wins.
 RULES = [
     ("com", "/", "allow"),
@@ -14,6 +16,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 PRIOR_ROWS = 4.0
+#: Stands for all hosts together; no host holds a slash.
+EVERYWHERE = "/"
 
 
 def located(urls: DataFrame) -> DataFrame:
@@ -31,34 +35,76 @@ def ruled(rules: list[tuple[str, str, str]]) -> Column:
     return F.coalesce(*choice)
 
 
+def branches(pages: DataFrame) -> DataFrame:
+    """(host, parts, branch, n, bad) of every different path: its branch in the host's tree and its labels.
+
+    n counts the pages that a rule decides, bad the blocked ones among them.
+    """
+    labels = F.count("by").alias("n"), F.count_if(F.col("by.verdict") == "block").alias("bad")
+    return stored(pages.groupBy("host", "parts").agg(*labels).withColumn("branch", F.col("parts")))
+
+
+def prefixes(rows: DataFrame) -> DataFrame:
+    """Each row once for every length k of its branch's beginnings, as node."""
+    return rows.withColumn("k", F.explode(F.sequence(F.lit(0), F.size("branch")))).withColumn("node", F.slice("branch", 1, F.col("k")))
+
+
+def templates(tree: DataFrame) -> DataFrame:
+    """(host, parts, template, purity) of every path; purity is null where no label bears on it.
+
+    There is one tree for each host and one for all hosts together. In each, a
+    branch merges with its siblings into their parent unless its share of blocked
+    pages lies more than two standard errors from the parent's. What stays is a
+    template for its path and all below; the longest holds. A path takes its
+    template from the tree that has labels for more of its segments, its host's
+    if both have as many. Of all hosts together, only labels with a segment in
+    common count. Purity is smoothed by the share of all pages.
+    """
+    everywhere = F.lit(EVERYWHERE)
+    labelled = tree.where("n > 0")
+    both = labelled.select(F.explode(F.array("host", everywhere)).alias("scope"), "branch", "n", "bad")
+    nodes = stored(prefixes(both.groupBy("scope", "branch").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))).groupBy("scope", "node").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    parents = nodes.select("scope", F.col("node").alias("parent"), (F.col("bad") / F.col("n")).alias("share"))
+    error = 2 * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("n"))
+    apart = F.coalesce(F.abs(F.col("bad") / F.col("n") - F.col("share")) > error, F.lit(True))
+    parent = F.when(F.size("node") > 0, F.slice("node", 1, F.greatest(F.size("node") - 1, F.lit(0))))
+    marked = nodes.withColumn("parent", parent).join(parents, ["scope", "parent"], "left").select("scope", "node", apart.alias("apart"))
+
+    paths = tree.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    met = prefixes(paths).withColumn("scope", F.explode(F.array("host", everywhere))).join(marked, ["scope", "node"])
+    own = F.col("scope") != everywhere
+    longest = lambda fits, name: F.max(F.when(fits, F.col("k"))).alias(name)
+    found = met.groupBy("host", "branch", "n", "bad").agg(
+        longest(own, "own_known"), longest(own & F.col("apart"), "own"), longest(~own, "all_known"), longest(~own & F.col("apart"), "all")
+    )
+    found = stored(found)
+    part = lambda scope, k: F.struct(scope.alias("scope"), F.slice("branch", 1, F.col(k)).alias("node"))
+    merged = found.where("n > 0").select(F.explode(F.array(part(F.col("host"), "own"), part(everywhere, "all"))).alias("at"), "n", "bad")
+    merged = merged.groupBy("at.scope", "at.node").agg(F.sum("n").alias("own_n"), F.sum("bad").alias("own_bad"))
+    prior = nodes.where((F.col("scope") == everywhere) & (F.size("node") == 0)).select((F.col("bad") / F.col("n")).alias("prior"))
+    # a parent that all its branches have left stands for all of them
+    n, bad = F.coalesce("own_n", "n"), F.coalesce("own_bad", "bad")
+    purity = (bad + PRIOR_ROWS * F.col("prior")) / (n + PRIOR_ROWS)
+    judged = nodes.join(merged, ["scope", "node"], "left").crossJoin(F.broadcast(prior)).select("scope", "node", purity.alias("purity"))
+
+    nearest = F.when(F.col("all_known") > F.coalesce("own_known", F.lit(0)), part(everywhere, "all")).when(F.col("own").isNotNull(), part(F.col("host"), "own"))
+    chosen = found.select("host", "branch", nearest.alias("at")).select("host", "branch", "at.scope", "at.node").join(judged, ["scope", "node"])
+    template = F.concat(F.lit("/"), F.array_join(F.coalesce("node", "branch"), "/"))
+    return tree.select("host", "parts", "branch").join(chosen, ["host", "branch"], "left").select("host", "parts", template.alias("template"), "purity")
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, template, purity) of every page.
 
-    Pages that a rule decides are the labelled ones. A path's first two segments
-    make the branches of its host's tree; segments with digits, the variable
-    ones, become *. A branch whose share of blocked pages lies within two
-    standard errors of its host's is merged into the host's /*. A template is
-    blocked if its share of blocked pages, smoothed by the share of all pages,
-    is over half. A branch without labelled pages has the share of all pages.
+    Pages that a rule decides are the labelled ones. Any other page is blocked if
+    over half of its template is, and allowed if no labelled page is like it.
     """
     pages = located(pages.select("page_id", "url")).withColumn("by", ruled(rules))
     parts = F.slice(F.filter(F.split("path", "/"), lambda p: p != ""), 1, 2)
-    branch = F.concat(F.lit("/"), F.array_join(F.transform(parts, lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p)), "/"))
-    pages = pages.withColumn("branch", branch)
-    counts = pages.where("by is not null").groupBy("host", "branch").agg(F.count("*").alias("n"), F.count_if(F.col("by.verdict") == "block").alias("bad"))
-    hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    overall = counts.agg((F.sum("bad") / F.sum("n")).alias("prior"))
-    tree = pages.select("host", "branch").distinct().join(counts, ["host", "branch"], "left").join(hosts, "host", "left").crossJoin(F.broadcast(overall)).na.fill(0)
-    share = F.col("host_bad") / F.greatest("host_n", F.lit(1))
-    error = 2 * F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
-    merged = (F.col("n") > 0) & (F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - share) <= error)
-    purity = lambda bad, n: (F.col(bad) + PRIOR_ROWS * F.col("prior")) / (F.col(n) + PRIOR_ROWS)
-    templates = tree.select(
-        "host", "branch", F.when(merged, "/*").otherwise(F.col("branch")).alias("template"),
-        F.when(merged, purity("host_bad", "host_n")).otherwise(purity("bad", "n")).alias("purity"),
-    )
+    pages = pages.withColumn("parts", F.transform(parts, lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p)))
     verdict = F.coalesce("by.verdict", F.when(F.col("purity") > 0.5, "block").otherwise("allow"))
-    return pages.join(templates, ["host", "branch"]).select("page_id", "host", "path", "by.rule", verdict.alias("verdict"), "template", "purity")
+    found = pages.join(templates(branches(pages)), ["host", "parts"])
+    return found.select("page_id", "host", "path", "by.rule", verdict.alias("verdict"), "template", "purity")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
