@@ -63,6 +63,19 @@ def test_pages_without_a_rule_follow_like_paths_of_other_hosts(spark):
     assert found["http://x.org/en/7"]["purity"] > 0.9 and found["http://x.org/other"]["purity"] is None
 
 
+def test_deep_paths_and_word_slugs_have_templates(spark):
+    rules = [("a.com", "/en/shop/ads/", "block"), ("a.com", "/en/shop/help/", "allow"), ("a.com", "/user/", "block")]
+    slug = lambda k: "".join("abcdefghij"[int(d)] for d in str(k))
+    rows = [f"http://a.com/en/shop/{part}/{k}" for part in ("ads", "help") for k in range(30)]
+    rows += [f"http://a.com/user/{slug(k)}/photos" for k in range(100, 160)]
+    rows += ["http://b.org/en/shop/ads/1", "http://b.org/en/shop/help/1"]
+    found = verdicts(spark, rows, rules)
+    assert [found[u]["verdict"] for u in rows[-2:]] == ["block", "allow"]
+    assert found[rows[0]]["template"] != found[rows[30]]["template"]
+    pages = spark.createDataFrame([("a.com", ["user", slug(k), "photos"], None) for k in range(100, 160)], "host string, parts array<string>, by struct<rule:string,verdict:string>")
+    assert [r["branch"] for r in urls.branches(pages).select("branch").distinct().collect()] == [["user", "*", "photos"]]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     dice = np.random.default_rng(5)
     v = dice.integers(-20, 20, (300, 7))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
@@ -16,6 +16,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 PRIOR_ROWS = 4.0
+#: A segment with more values than this under its parent is variable.
+MANY = 50
 #: Stands for all hosts together; no host holds a slash.
 EVERYWHERE = "/"
 
@@ -38,10 +40,23 @@ def ruled(rules: list[tuple[str, str, str]]) -> Column:
 def branches(pages: DataFrame) -> DataFrame:
     """(host, parts, branch, n, bad) of every different path: its branch in the host's tree and its labels.
 
+    Segments with digits are * in parts. From the root on, a segment is * in the
+    branch too if it has more than ``MANY`` values under the branch before it.
     n counts the pages that a rule decides, bad the blocked ones among them.
     """
     labels = F.count("by").alias("n"), F.count_if(F.col("by.verdict") == "block").alias("bad")
-    return stored(pages.groupBy("host", "parts").agg(*labels).withColumn("branch", F.col("parts")))
+    tree = stored(pages.groupBy("host", "parts").agg(*labels).withColumn("branch", F.col("parts")))
+    # below the level that more than MANY paths of some host reach, no segment can have so many values
+    deeper = F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("depth")))
+    depths = tree.groupBy("host", F.size("parts").alias("depth")).count().withColumn("reach", deeper)
+    for k in range(depths.where(F.col("reach") > MANY).agg(F.max("depth")).first()[0] or 0):
+        above = F.slice("branch", 1, k).alias("above")
+        values = tree.where(F.size("branch") > k).select("host", above, F.get("branch", F.lit(k)).alias("value")).distinct()
+        crowded = values.groupBy("host", "above").count().where(F.col("count") > MANY)
+        tree = tree.withColumn("above", above).join(crowded, ["host", "above"], "left")
+        wild = F.transform("branch", lambda p, i: F.when(i == k, "*").otherwise(p))
+        tree = stored(tree.withColumn("branch", F.when(F.col("count").isNotNull(), wild).otherwise(F.col("branch"))).drop("above", "count"))
+    return tree
 
 
 def prefixes(rows: DataFrame) -> DataFrame:
@@ -100,7 +115,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     over half of its template is, and allowed if no labelled page is like it.
     """
     pages = located(pages.select("page_id", "url")).withColumn("by", ruled(rules))
-    parts = F.slice(F.filter(F.split("path", "/"), lambda p: p != ""), 1, 2)
+    parts = F.filter(F.split("path", "/"), lambda p: p != "")
     pages = pages.withColumn("parts", F.transform(parts, lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p)))
     verdict = F.coalesce("by.verdict", F.when(F.col("purity") > 0.5, "block").otherwise("allow"))
     found = pages.join(templates(branches(pages)), ["host", "parts"])
