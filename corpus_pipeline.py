@@ -6,33 +6,55 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.llm import decontamination, language, packing, simhash, toxicity
+from vigil.llm.storage import shared_folder
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique doc_id each; their own, which can be null or repeat, is own_id.
+
+    They are written first, since Spark numbers rows anew whenever it reads them.
+    """
+    path = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumns({"own_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def under_own_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Numbered rows as they were in ``docs``."""
+    return rows.withColumn("doc_id", F.col("own_id")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity stays under half a grade."""
     model = toxicity.fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    bad = toxicity.severity(docs, model).where("severity >= 0.5").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    bad = toxicity.severity(rows, model).where("severity >= 0.5").select("doc_id")
+    return under_own_ids(rows.join(bad, "doc_id", "left_anti"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus labels; those without letters go."""
-    unknown = language.predict(docs, language.fit(docs)).where("lang_pred = 'und'").select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    unknown = language.predict(rows, language.fit(docs)).where("lang_pred = 'und'").select("doc_id")
+    return under_own_ids(rows.join(unknown, "doc_id", "left_anti"), docs)
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    others = simhash.near_duplicates(docs, shingle=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, max_bits=2).join(rows.select("doc_id", "own_id"), "doc_id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first"))
+    return under_own_ids(rows.join(first.select("first.doc_id"), "doc_id", "left_semi"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return under_own_ids(rows.join(leaks, "doc_id", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
