@@ -144,6 +144,21 @@ def test_licenses_of_odd_documents(spark):
     assert (found[4]["base_labels"], found[4]["labels"]) == ("apache", "apache,apache-notice")
 
 
+def test_whole_licence_texts_are_found_without_their_names(spark):
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
+        {} ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+        SHALL {} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
+        USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+        WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    texts = [isc.format("THE AUTHOR DISCLAIMS", "THE AUTHOR"), isc.format("Jo Doe and Co disclaims", "Jo Doe"), isc.format("we grant", "we")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan(docs).collect()}
+    assert found == {0: ("isc-text", 1.0), 1: ("isc-text", 1.0), 2: ("", 0.0)}
+    own = licenses.scan(docs, [("own", "permission to use [[and sell]] copy")]).collect()
+    assert {r["labels"] for r in own} == {"own"}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "id long, v array<long>")

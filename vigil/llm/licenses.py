@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ TEMPLATES = [
     ("gpl-notice", "licensed under the [[terms of the]] gnu [[lesser]] general public license [[version]] <<2>>"),
     ("cc-notice", "licensed under [[a]] [[creative commons]] cc by <<4>>"),
 ]
+#: The wording of whole licences, in the same notation.
+TEXTS = [(f"{f.name[:-4]}-text", f.read_text()) for f in sorted(files("vigil.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)]
 BASE = {"mit", "apache", "gpl"}
 BLANKS = bytes(32 if c < 48 or 57 < c < 97 or 122 < c < 128 else c for c in range(256))
 
@@ -35,17 +38,21 @@ class Template:
     def __init__(self, label: str, wording: str) -> None:
         self.label, self.base = label, label in BASE
         self.steps: list[tuple[bytes | None, int]] = []
-        opened = 0
+        opened: list[int] = []
+        needed = set()
         for part in re.findall(r"\[\[|\]\]|<<\d+>>|\w+", wording):
             if part == "[[":
-                opened = len(self.steps)
+                opened.append(len(self.steps))
             elif part == "]]":
-                self.steps[opened] = (self.steps[opened][0], len(self.steps))
+                start = opened.pop()
+                self.steps[start] = (self.steps[start][0], len(self.steps))
             elif part[0] == "<":
                 self.steps += [(None, len(self.steps) + k + 1) for k in range(int(part[2:-2]))]
             else:
                 self.steps.append((part.encode(), 0))
-        self.first = self.steps[0][0]
+                if not opened:
+                    needed.add(part.encode())
+        self.first, self.needed = self.steps[0][0], frozenset(needed)
 
     def end(self, text: list[bytes], at: int) -> int:
         """End of the longest match from a word on, or -1."""
@@ -64,22 +71,23 @@ class Template:
             at += 1
 
 
-def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES + TEXTS) -> DataFrame:
     """Licence labels of every whole text; a null or empty text has no words and score 0.
 
-    Every template holds the word "license" or "licensed", so a text without
-    "license" is only counted. The score is the share of words inside matches.
+    A template starts with a word that it needs, and is tried only on texts that
+    have all words it needs. The score is the share of words inside matches.
     """
     compiled = [Template(*t) for t in templates]
 
     def judge(text: str | None) -> tuple:
         found, own, base, labels, inside = words(text), [], set(), set(), set()
-        if b"license" in (text or "").encode("utf-8", "replace").lower():
-            starts: dict[bytes, list[int]] = {t.first: [] for t in compiled}
+        present = set(found)
+        if possible := [t for t in compiled if t.needed <= present]:
+            starts: dict[bytes, list[int]] = {t.first: [] for t in possible}
             for k, word in enumerate(found):
                 if word in starts:
                     starts[word].append(k)
-            for template in compiled:
+            for template in possible:
                 for at in starts[template.first]:
                     end = template.end(found, at)
                     if end >= 0:
