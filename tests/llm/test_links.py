@@ -39,3 +39,11 @@ def test_odd_documents(spark):
     leaks = contaminated(docs, spark.createDataFrame([(9, text), (8, None), (7, "too short")], "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"], r["word"]) for r in leaks.collect()} == {(1, 9, 0), (2, 9, 1), (6, 9, 0)}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_best_window_lies_between_aligned_starts(spark):
+    item = [f"word{k}" for k in range(59)]
+    text = ["before", "changed", *item[1:29], "two", "more", *item[29:58], "other", "after"]
+    frame = lambda name, words: spark.createDataFrame([(1, " ".join(words))], f"{name} long, text string")
+    found = contaminated(frame("doc_id", text), frame("item_id", item)).collect()
+    assert [(r["doc_id"], r["item_id"], r["word"], round(r["similarity"], 3)) for r in found] == [(1, 1, 2, 0.803)]

@@ -41,11 +41,24 @@ def small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else frame
 
 
+def filled(places: str, least: float) -> Column:
+    """Sorted places (m, start) and all starts between neighbours that one similar window can span.
+
+    Of m shingles, a window of similarity ``least`` lacks m (1 - least) / (1 + least)
+    at most, and each word added or left out between two starts costs one.
+    """
+    return F.expr(f"""flatten(transform({places}, (w, i) -> transform(
+        sequence(w.start, if(get({places}, i + 1).m = w.m and get({places}, i + 1).start - w.start <= w.m * {(1 - least) / (1 + least) + 1e-9}D,
+            get({places}, i + 1).start - 1, w.start)),
+        s -> named_struct('m', w.m, 'start', s))))""")
+
+
 def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, word): items that a document holds at ``least`` similarity or more.
 
     A window has as many words as an item and starts where a shared shingle
-    lines up with it; windows without a shared shingle cannot be similar. Two
+    lines up with it, or between two such starts if words were added or left out
+    there; windows without a shared shingle cannot be similar. Two
     fingerprints within the radius agree in one of the blocks but for one bit, so
     equal block keys find all of them. The similarity is the weighted Jaccard
     index of the shingles, repeats counted. Texts and items under five words, null
@@ -57,9 +70,9 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     hashed = docs.where("doc_id is not null").select("doc_id", shingles("text").alias("hs"))
     spots = hashed.select("doc_id", F.size("hs").alias("total"), F.posexplode("hs").alias("p", "h")).join(small(anchors), "h")
     start = F.greatest(F.lit(0), F.least(F.col("p") - F.col("at"), F.col("total") - F.col("m")))
-    places = spots.select("doc_id", F.struct(start.alias("start"), "m").alias("place")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = spots.select("doc_id", F.struct("m", start.alias("start")).alias("place")).groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
     texts = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", shingles("text").alias("hs"))
-    windows = texts.select("doc_id", "hs", F.explode("places").alias("w")).select(
+    windows = texts.select("doc_id", "hs", F.explode(filled("places", least)).alias("w")).select(
         "doc_id", "w.start", "w.m", F.slice("hs", F.col("w.start") + 1, F.col("w.m")).alias("window")
     )
     windows = windows.where("size(window) > 0").withColumn("fp", simhash("window"))
