@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus labels; those without letters go."""
+    """Documents with letters, in whatever language; texts without any have none."""
     rows = numbered(docs)
     unknown = language.predict(rows, language.fit(docs)).where("lang_pred = 'und'").select("doc_id")
     return under_own_ids(rows.join(unknown, "doc_id", "left_anti"), docs)
