@@ -11,7 +11,7 @@ CACHED_WORDS = 600_000
 LONGEST_CACHED = 48
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -30,7 +30,7 @@ class WordIds(dict):
         """ordinary: read names of special tokens in a text as ordinary text."""
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = ordinary
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self[""] = b""
 
     def __missing__(self, chunk: str) -> bytes:
