@@ -8,19 +8,29 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Regex, models, pre_tokenizers
 
-from vigil.llm.texts import map_texts
-from vigil.llm.tokens import CACHED_WORDS, LONGEST_CACHED, byte_letters
+from vigil.llm.tokens import byte_letters
 
 # How the vocabularies cut a text before merging: endings such as 's, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Below this letter, all Unicode versions agree on what letters, numbers and white space are.
 SETTLED = "԰"
+KEPT_PIECES = 100_000
+LONGEST_KEPT = 24
+ROWS = 1_000
+
+
+@functools.lru_cache(maxsize=1)
+def read_ranks(path: str) -> list[bytes]:
+    """The bytes of every token, in order of rank."""
+    with open(path, "rb") as lines:
+        ranked = sorted((int(rank), token) for token, rank in map(bytes.split, lines))
+    return [base64.b64decode(token) for _, token in ranked]
 
 
 class ByteBpe(dict):
@@ -32,24 +42,20 @@ class ByteBpe(dict):
     """
 
     def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            pairs = [line.split() for line in lines]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
-        self.lengths = np.array([len(t) for t in self.tokens])
+        tokens = read_ranks(path)
+        self.lengths = np.array([len(t) for t in tokens])
         self.letters = byte_letters()
-        shown = {token: token.decode("latin-1").translate(self.letters) for token in ranks}
-        cuts = ((token[:k], token[k:]) for token in self.tokens for k in range(1, len(token)))
-        merges = [(shown[a], shown[b]) for a, b in cuts if a in ranks and b in ranks]
-        self.model = models.BPE(vocab={shown[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
-        self.tokenizer = Tokenizer(self.model)
+        shown = {token: token.decode("latin-1").translate(self.letters) for token in tokens}
+        cuts = ((token[:k], token[k:]) for token in tokens for k in range(1, len(token)))
+        merges = [(shown[a], shown[b]) for a, b in cuts if a in shown and b in shown]
+        self.model = models.BPE(vocab={shown[t]: k for k, t in enumerate(tokens)}, merges=merges, ignore_merges=True)
         self.splitter = pre_tokenizers.Split(Regex(SPLIT), "isolated")
         self.pattern = regex.compile(SPLIT)
 
     def __missing__(self, piece: str) -> bytes:
         letters = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
         ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
-        if len(self) < CACHED_WORDS and len(piece) <= LONGEST_CACHED:
+        if len(self) < KEPT_PIECES and len(piece) <= LONGEST_KEPT:
             self[piece] = ids
         return ids
 
@@ -60,10 +66,6 @@ class ByteBpe(dict):
         pieces = self.pattern.findall(text) if settled else [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
         return b"".join(map(self.__getitem__, pieces))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ids stand for; a character can be split over several ids."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
     def offsets(self, text: str | None, ids: bytes) -> np.ndarray:
         """For each id, the place of the character that holds its first byte."""
         raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
@@ -78,6 +80,11 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+def read_back(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that ids stand for; a character can be split over several ids."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
     """(doc_id, ids) of every whole text, as little-endian 32-bit numbers; none for a null or empty text.
 
@@ -85,24 +92,29 @@ def encode(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
     Every row gives a row, whatever its doc_id; an empty table gives none.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = byte_bpe(ranks)
-        for frame in frames:
-            out = pd.DataFrame({"doc_id": frame["doc_id"], "ids": [known.encode(t) for t in frame["text"]]})
-            if offsets:
-                out["offsets"] = [known.offsets(t, i).astype("<u4").tobytes() for t, i in zip(frame["text"], out["ids"])]
-            yield out
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = [known.encode(text.as_py()) for text in part["text"]]
+                out = {"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())}
+                if offsets:
+                    places = (known.offsets(t.as_py(), i).astype("<u4").tobytes() for t, i in zip(part["text"], ids))
+                    out["offsets"] = pa.array(places, pa.binary())
+                yield pa.RecordBatch.from_pydict(out)
 
-    return map_texts(docs, run, "ids binary, offsets binary" if offsets else "ids binary")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(run, "doc_id long, ids binary" + ", offsets binary" * offsets)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     """Encoded rows with the bytes of their texts as ``decoded``; nulls give null."""
 
-    @F.pandas_udf("binary")
-    def read(ids: pd.Series) -> pd.Series:
-        known = byte_bpe(ranks)
-        return ids.map(lambda x: None if x is None else known.decode(x))
+    @F.arrow_udf("binary")
+    def read(ids: pa.Array) -> pa.Array:
+        tokens = read_ranks(ranks)
+        return pa.array((read_back(x.as_py(), tokens) if x.is_valid else None for x in ids), pa.binary())
 
     return encoded.withColumn("decoded", read("ids"))
 
