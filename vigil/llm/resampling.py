@@ -23,7 +23,8 @@ from vigil.llm.texts import map_texts
 from vigil.llm.words import count_words
 
 BUCKETS = 10_000
-FREQUENT = 20_000
+# A word is frequent if it makes up more than one in this many words, so there can't be more of them.
+FREQUENT = 100_000
 PAIRED = 500
 
 # A-Z lower-cased; other ASCII than letters and digits separates words.
@@ -77,8 +78,9 @@ def bucket_totals(docs: DataFrame, head: Head, counts: DataFrame) -> np.ndarray:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for frame in frames:
-            for text in frame["text"]:
-                total += np.bincount(shared.value.buckets(words(text))[1], minlength=BUCKETS)
+            for start in range(0, len(frame), 100):
+                found = [shared.value.buckets(words(text))[1] for text in frame["text"].iloc[start : start + 100]]
+                total += np.bincount(np.concatenate(found), minlength=BUCKETS)
         held = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": held, "n": total[held]})
 
@@ -100,7 +102,8 @@ def gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 def in_order(rows: DataFrame, order: list, name: str) -> DataFrame:
     """Number all rows from 1 by ``order``, each range of them in a task of its own.
 
-    The ranges are written first, so a lost executor can't draw them anew.
+    ``rows`` are read twice, to find the ranges and to fill them. The ranges are
+    written, so a lost executor can't draw them anew.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = stored(rows.repartitionByRange(parts, *order).withColumn("range", F.spark_partition_id()))
@@ -118,11 +121,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     no features and weight 0. Repeated rows take part as documents of their own;
     a null doc_id counts as an empty one. An empty target or table is no error.
     """
-    find = lambda doc, text: [w.decode("utf-8", "replace") for w in words(text)]
-    docs, target = docs.select("doc_id", "text"), target.select(F.lit(None).cast("long").alias("doc_id"), "text")
-    counts, target_counts = stored(count_words(docs, find)), count_words(target, find)
-    frequent = [r["word"].encode() for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    head = Head(frequent)
+    counts, target_counts = stored(count_words(docs, words)), count_words(target, words)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = sorted(counts.where(F.col("n") > total // FREQUENT).collect(), key=lambda r: (-r["n"], r["word"]))
+    head = Head([r["word"].encode() for r in frequent])
     gain = gains(bucket_totals(docs, head, counts), bucket_totals(target, head, target_counts))
     shared = docs.sparkSession.sparkContext.broadcast((head, gain))
 
@@ -137,7 +139,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
-    weighed = map_texts(docs, run, "n_words long, n_features long, weight long")
+    weighed = stored(map_texts(docs, run, "n_words long, n_features long, weight long"))
     named = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     h = F.conv(F.substring(F.sha2(named, 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.log(-F.log((h + 0.5) / 4294967296.0)))

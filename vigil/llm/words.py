@@ -5,33 +5,32 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD = 200_000
+HELD = 50_000
 
 
-def count_words(docs: DataFrame, find: Callable[[str | None, str | None], list[str]]) -> DataFrame:
-    """(word, n): how often ``find``, given each doc_id as text and its whole text, returns a word.
+def count_words(docs: DataFrame, find: Callable[[str | None], list[bytes]], encoding: str = "utf-8") -> DataFrame:
+    """(word, n): how often ``find``, given each whole text, returns a word in the encoding.
 
     Each task adds up its words before they are shuffled, and passes its counts on
     when it holds ``HELD`` words.
     """
 
-    def rows(held: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame({"word": np.array(list(held), dtype=object), "n": np.array(list(held.values()), dtype=np.int64)})
+    def rows(held: Counter[bytes]) -> pa.RecordBatch:
+        words = pa.array((word.decode(encoding, "replace") for word in held), pa.string())
+        return pa.RecordBatch.from_pydict({"word": words, "n": pa.array(held.values(), pa.int64())})
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[str] = Counter()
-        for frame in frames:
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                held.update(find(doc, text))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                held.update(find(text.as_py()))
                 if len(held) > HELD:
                     yield rows(held)
                     held.clear()
         yield rows(held)
 
-    counts = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
