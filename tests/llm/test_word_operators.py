@@ -32,29 +32,24 @@ def plain():
 
 
 def test_ids_equal_those_of_plain_rank_merging(plain):
-    known, dice = byte_bpe.ByteBpe(RANKS), random.Random(2)
+    known, tokens, dice = byte_bpe.ByteBpe(RANKS), byte_bpe.read_ranks(RANKS), random.Random(2)
     texts = ["", " ", "don't  stop\n\n", "<|endoftext|>", "a\x1cb\x85c d", "Ünï 漢字 x² ١٢ 👩‍👩‍👧 ՘࢏", "x" * 3000, " " * 777]
     texts += ["".join(dice.choice("ab-= \ńé漢👍1'sS") for _ in range(dice.randrange(40))) for _ in range(3000)]
     for text in texts * 2:
         ids = known.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
-        assert known.decode(ids) == text.encode()
+        assert byte_bpe.read_back(ids, tokens) == text.encode()
 
 
 def test_offsets_name_the_character_of_each_first_byte():
     known = byte_bpe.ByteBpe(RANKS)
     text = "ab 漢字👩 éé"
-    starts = known.offsets(text, known.encode(text)).tolist()
-    assert starts == sorted(starts) and starts[0] == 0 and starts[-1] < len(text)
-    at, place = 0, []
-    for k in np.frombuffer(known.encode(text), "<u4"):
-        place.append(len(text.encode()[: at + 1].decode("utf-8", "ignore")) if at else 0)
-        at += len(known.tokens[k])
-    characters = [sum(len(c.encode()) for c in text[:k]) for k in range(len(text) + 1)]
-    at = 0
-    for k, start in zip(np.frombuffer(known.encode(text), "<u4"), starts):
-        assert characters[start] <= at < characters[start + 1]
-        at += len(known.tokens[k])
+    ids = known.encode(text)
+    starts, ends = known.offsets(text, ids).tolist(), np.cumsum(known.lengths[np.frombuffer(ids, "<u4")]).tolist()
+    bytes_before = [len(text[:k].encode()) for k in range(len(text) + 1)]
+    assert len(starts) == len(ends) and ends[-1] == len(text.encode())
+    for start, first in zip(starts, [0, *ends]):
+        assert bytes_before[start] <= first < bytes_before[start + 1]
 
 
 def test_documents_encode_and_decode_whole(spark, tmp_path, plain):

@@ -41,49 +41,66 @@ class Rows:
         self.rows = [(FAR, 0, 1), *[(1, 0, 1)] * same]
 
     def read(self, other: str, known: int) -> int:
-        """Read a word whose rows are known for its first ``known`` letters.
+        """Read a word whose rows are known for its first ``known`` letters, until they cost an edit.
 
-        Returns how many letters it took to exceed one edit, or 0 if they never do.
+        Returns the number of letters read.
         """
         word, rows = self.word, self.rows
         del rows[known + 1 :]
         a, b, c = rows[known]
         for d in range(known, len(other)):
-            letter = other[d]
-            a = min(a + (word[d - 1] != letter), b + 1)
-            b = min(b + (word[d] != letter), c + 1, a + 1)
-            c = min(c + (word[d + 1] != letter), b + 1)
-            if a > 1 and b > 1 and c > 1:
-                return d + 1
+            if not b and word[d] == other[d]:
+                a, b, c = 1, 0, 1
+            else:
+                letter = other[d]
+                a = min(a + (word[d - 1] != letter), b + 1)
+                b = min(b + (word[d] != letter), c + 1, a + 1)
+                c = min(c + (word[d + 1] != letter), b + 1)
             rows.append((a, b, c))
-        return 0
-
-    def distance(self, length: int) -> int:
-        """Distance to the word of ``length`` letters that was read last; more than 1 if far."""
-        shift = len(self.word) - 3 - length + 1
-        return self.rows[length][shift] if 0 <= shift <= 2 else FAR
+            if b:
+                return d + 1
+        return len(other)
 
 
-def neighbours(word: str, same: int, words: list[str], shared: list[int]) -> Iterator[int]:
+def neighbours(word: str, same: int, words: list[str], shared: list[int], places: dict[str, int]) -> Iterator[int]:
     """Places in a sorted list of the words one edit away that share the first ``same`` letters.
 
-    ``shared[i]`` counts the first letters that words i - 1 and i have in common. Once a
-    prefix exceeds one edit, all words that begin with it are skipped.
+    ``shared[i]`` counts the first letters that words i - 1 and i have in common. A
+    prefix that has cost an edit leaves only the rest of the word from each cell
+    still within reach: these words are looked up by ``places``, and all others that
+    begin with the prefix are skipped, as they exceed one edit.
     """
     start = word[:same]
     at, end = bisect_left(words, start), bisect_right(words, start + LAST)
     rows, known = Rows(word, same), same
     while at < end:
-        over = rows.read(words[at], known)
-        if over:
-            at = bisect_right(words, words[at][:over] + LAST, at, end)
-        else:
-            if rows.distance(len(words[at])) == 1:
+        read = rows.read(words[at], known)
+        if not rows.rows[read][1]:  # the word is the first letters of the other, or all of them
+            if read == len(word) - 1:
                 yield at
             at += 1
+        else:
+            prefix = words[at][:read]
+            for cell, cost in enumerate(rows.rows[read], read - 1):
+                if cost == 1 and cell <= len(word):
+                    place = places.get(prefix + word[cell:])
+                    if place is not None:
+                        yield place
+            at = bisect_right(words, prefix + LAST, at, end)
         known = shared[at] if at < end else 0
 
 
+def beyond(word: str, same: int, prefix: str) -> int:
+    """How many letters of a prefix exceed one edit to all prefixes of a word; 0 if they never do."""
+    if len(prefix) <= same:
+        return 0
+    rows = Rows(word, same)
+    read = rows.read(prefix, same)
+    while read < len(prefix) and min(rows.rows[read]) < 2:
+        read = rows.read(prefix, read)
+    return read if min(rows.rows[read]) > 1 else 0
+
+
 def blocks_with(word: str, same: int, bounds: list[str]) -> Iterator[int]:
     """Blocks of a sorted list that can hold words one edit away with the same first letters.
 
@@ -96,7 +113,7 @@ def blocks_with(word: str, same: int, bounds: list[str]) -> Iterator[int]:
         return
     while at <= end:
         prefix = commonprefix([bounds[at - 1], bounds[at]]) if 0 < at < len(bounds) else ""
-        over = Rows(word, same).read(prefix, same) if len(prefix) > same else 0
+        over = beyond(word, same, prefix)
         if over:
             at = max(at + 1, bisect_right(bounds, prefix[:over] + LAST))
         else:
@@ -135,10 +152,11 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         listed = frame[frame["listed"]].sort_values("key")
         words, n, back = listed["key"].tolist(), listed["n"].tolist(), bool(frame["back"].iloc[0])
         common = [0, *(len(commonprefix(pair)) for pair in zip(words, words[1:]))]
+        places = {word: k for k, word in enumerate(words)}
         out = []
         for key in frame.loc[~frame["listed"], "key"]:
             half = len(key) // 2
-            found = list(neighbours(key, half, words, common))
+            found = list(neighbours(key, half, words, common, places))
             if back:  # those that share the first half too are found in the other list
                 found = [k for k in found if words[k][-half:] != key[-half:]]
             if found:
@@ -191,4 +209,4 @@ def group_variants(counts: DataFrame, shortest: int = 5, least: int = 3, times:
 
 def spelling_groups(docs: DataFrame) -> DataFrame:
     """Spelling groups of the words in whole documents (doc_id, text); see ``group_variants``."""
-    return group_variants(count_words(docs, lambda _, text: [run.decode("latin-1") for run in runs(text)]))
+    return group_variants(count_words(docs, runs, "latin-1"))
