@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, audit_statement, topic_frame, web_request
 from vigil import run
+from vigil.operators import normalize as N
 
 
 def test_complete_window_withdraws_its_early_alert(spark, tmp_path):
@@ -32,8 +33,7 @@ def test_event_table_of_two_slices_equals_one_run(spark, tmp_path):
                     later = F.col("offset") + 10 * slices.index(part)
                     records.withColumn("offset", later).write.mode("append").parquet(source)
             events = run.event_normalization(spark, *sources, str(tmp_path / name / "out"), str(tmp_path / name / "ck"))
-        kept = [c for c in ("event_time", "source_type", "rule", "severity", "event_date") if c in events.columns]
-        tables[name] = sorted(map(str, events.select(*kept).collect()))
+        tables[name] = sorted(map(str, events.select(*N.EVENT_COLUMNS, "event_date").collect()))
         assert spark.read.parquet(str(tmp_path / name / "out" / "db" / "rejects")).count() == 1
     assert tables["whole"] == tables["sliced"] and len(tables["whole"]) >= 6
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+MOST = 2**63 - 1
+
+
 def ratio_half_up(numerator: Column, denominator: Column, places: int = 3) -> Column:
     """numerator / denominator rounded half-up to ``places`` decimals, as DOUBLE.
 
@@ -23,6 +26,11 @@ def int_div(x: Column, m: Column) -> Column:
     return ((x - F.pmod(x, m)) / m).cast("long")
 
 
+def total(value: Column | str) -> Column:
+    """Sum of whole numbers as BIGINT; one beyond its range stays at the largest BIGINT."""
+    return F.coalesce(F.try_sum(value), F.when(F.count(value) > 0, F.lit(MOST)))
+
+
 def money(value: Column) -> Column:
     """A monetary amount as an exact DECIMAL(18,2)."""
     return value.cast("decimal(18,2)")

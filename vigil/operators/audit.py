@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.frames import shared
+from vigil.functions.numbers import MOST, total
+from vigil.functions.text import BLANK
 from vigil.functions.time import tumbling
 
 # Business tables whose full reads are sensitive.
@@ -50,7 +52,7 @@ def referenced_tables(query_text: Column, keywords: Sequence[str] = TABLE_KEYWOR
     after a keyword is stripped of commas and semicolons and kept when it is an
     identifier and not itself a keyword.
     """
-    tokens = F.split(F.translate(F.lower(query_text), "()", "  "), r"\s+")
+    tokens = F.split(F.translate(F.lower(query_text), "()", "  "), f"[{BLANK}]+")
     kw = F.array(*[F.lit(k) for k in keywords])
     following = F.transform(
         tokens,
@@ -101,7 +103,7 @@ def db_activity_facts(flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_T
         tumbling(F.col("ts"), size).alias("window"), "user_db", "rows_returned", F.explode(dims).alias("d")
     )
     facts = exploded.groupBy("window", "user_db", F.col("d.kind").alias("kind"), F.col("d.item").alias("item")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rows_returned").alias("rows")
+        F.count(F.lit(1)).alias("n"), F.try_sum("rows_returned").alias("rows")
     )
     return shared(
         facts.select(
@@ -111,7 +113,7 @@ def db_activity_facts(flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_T
             "kind",
             "item",
             "n",
-            "rows",
+            F.coalesce("rows", F.lit(MOST)).alias("rows"),
             F.col("item").isin(*sensitive).alias("sensitive"),
         )
     )
@@ -333,7 +335,7 @@ def db_user_day_profile(
     )
     exploded = flagged.select(day.alias("day"), "user_db", "rows_returned", F.explode(dims).alias("table"))
     usage = exploded.groupBy("day", "user_db", "table").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rows_returned").alias("rows")
+        F.count(F.lit(1)).alias("n"), total("rows_returned").alias("rows")
     )
     profile = usage.groupBy("day", "user_db").agg(
         F.sum(F.when(F.col("table").isNull(), F.col("n"))).cast("long").alias("statements"),

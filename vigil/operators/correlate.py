@@ -10,7 +10,10 @@ collected into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.ranking import first_n_per_group
@@ -213,14 +216,27 @@ def correlate_each(events: DataFrame) -> DataFrame:
     return out
 
 
-# Rule number -> (rule name, look-back minutes, evidence per side).
-_RULES = {
-    1: ("RECON_TO_EXFIL", 5, 3),
-    2: ("MULTI_SOURCE_CRITICAL", 2, 2),
-    3: ("SUSTAINED_ATTACK", 3, 5),
-    4: ("WAZUH_LATERAL_MOVE", 5, 5),
-    5: ("WAZUH_FIM_CRITICAL", 5, 4),
-}
+@dataclass(frozen=True)
+class Thresholds:
+    """Look-backs in minutes and minimum counts of the rules."""
+
+    recon_minutes: int = 5
+    critical_minutes: int = 2
+    attack_minutes: int = 3
+    movement_minutes: int = 5
+    integrity_minutes: int = 5
+    min_rules: int = 3
+    min_hosts: int = 2
+
+    def rules(self) -> dict[int, tuple[str, int, int]]:
+        """Rule number -> (rule name, look-back minutes, evidence per side)."""
+        return {
+            1: ("RECON_TO_EXFIL", self.recon_minutes, 3),
+            2: ("MULTI_SOURCE_CRITICAL", self.critical_minutes, 2),
+            3: ("SUSTAINED_ATTACK", self.attack_minutes, 5),
+            4: ("WAZUH_LATERAL_MOVE", self.movement_minutes, 5),
+            5: ("WAZUH_FIM_CRITICAL", self.integrity_minutes, 4),
+        }
 
 
 def _memberships() -> Column:
@@ -249,69 +265,69 @@ def _memberships() -> Column:
     return F.filter(entries, lambda x: x.isNotNull())
 
 
-def correlate(events: DataFrame) -> DataFrame:
+def _by_rule(values: dict[int, str | int]) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("r"))
+
+
+def correlate(events: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """All five correlation rules in one pass over the events, as one incident stream.
 
-    Each qualifying event is expanded once into its (rule, key, tick) cells,
-    one for each minute tick whose look-back holds it; one aggregation then
-    yields every rule's counts and sets, and one bounded ranking yields every
-    rule's evidence. Incident: ts (the tick), rule, severity, description,
-    evidence and a context struct holding each rule's own fields.
+    Events are first summed up by rule, key and minute, and only these summaries,
+    with the few earliest events of each minute, are copied to the ticks whose
+    look-back holds the minute. Incident: ts (the tick), rule, severity,
+    description, evidence and a context struct holding each rule's own fields.
     """
-    lookback = F.element_at(F.create_map(*[x for n, (_, m, _) in _RULES.items() for x in (F.lit(n), F.lit(m))]), F.col("m.r"))
-    per_side = F.element_at(F.create_map(*[x for n, (_, _, e) in _RULES.items() for x in (F.lit(n), F.lit(e))]), F.col("r"))
-    minute = F.date_trunc("minute", F.col("ts"))
-    cells = (
-        events.select(*EVIDENCE_FIELDS, F.explode(_memberships()).alias("m"))
-        .select(
-            *EVIDENCE_FIELDS,
-            F.col("m.r").alias("r"),
-            F.col("m.key").alias("key"),
-            F.col("m.side").alias("side"),
-            F.explode(F.sequence(F.lit(1), lookback)).alias("k"),
-        )
-        .withColumn("tick", minute + F.make_interval(mins=F.col("k")))
-        .drop("k")
-    )
+    rules = thresholds.rules()
+    lookback, per_side = (_by_rule({r: rule[k] for r, rule in rules.items()}) for k in (1, 2))
+    member = events.select(*EVIDENCE_FIELDS, F.explode(_memberships()).alias("m"), F.date_trunc("minute", "ts").alias("minute"))
+    cells = member.select("m.r", "m.key", "m.side", "minute", *EVIDENCE_FIELDS)
+
+    def to_ticks(df: DataFrame) -> DataFrame:
+        ticked = df.select("*", F.explode(F.sequence(F.lit(1), lookback)).alias("k"))
+        return ticked.withColumn("tick", F.col("minute") + F.make_interval(mins=F.col("k"))).drop("minute", "k")
+
     keys = ["r", "tick", "key"]
     side0, side1, side2 = (F.col("side") == 0), (F.col("side") == 1), (F.col("side") == 2)
-    agg = cells.groupBy(*keys).agg(
+    minutes = cells.groupBy("r", "key", "minute").agg(
         F.count_if(side0).alias("n0"),
         F.count_if(side1).alias("n1"),
         F.count_if(side2).alias("n2"),
-        F.array_sort(F.collect_set(F.when(side0, F.col("rule")))).alias("rules0"),
-        F.array_sort(F.collect_set(F.when(side1, F.col("rule")))).alias("rules1"),
-        F.array_sort(F.collect_set(F.when(F.col("host") != "", F.col("host")))).alias("hosts"),
+        F.collect_set(F.when(side0, F.col("rule"))).alias("rules0"),
+        F.collect_set(F.when(side1, F.col("rule"))).alias("rules1"),
+        F.collect_set(F.when(F.col("host") != "", F.col("host"))).alias("hosts"),
+    )
+    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    agg = to_ticks(minutes).groupBy(*keys).agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("n2").alias("n2"), union("rules0"), union("rules1"), union("hosts")
     )
     r = F.col("r")
     fires = (
-        ((r == 1) & (F.col("n0") > 0) & (F.col("n1") > 0))
-        | ((r == 2) & (F.col("n0") > 0) & (F.col("n1") > 0))
-        | ((r == 3) & (F.size("rules0") >= 3))
-        | ((r == 4) & (F.size("hosts") >= 2))
+        (r.isin(1, 2) & (F.col("n0") > 0) & (F.col("n1") > 0))
+        | ((r == 3) & (F.size("rules0") >= thresholds.min_rules))
+        | ((r == 4) & (F.size("hosts") >= thresholds.min_hosts))
         | ((r == 5) & (F.size("hosts") > 0))
     )
     firing = agg.where(fires)
-    evidence_cells = cells.where(F.col("side") <= 1)
-    firsts = first_n_per_group(evidence_cells, keys + ["side"], _evidence_order(), max(e for _, _, e in _RULES.values()), "_rn")
+    most = max(n for _, _, n in rules.values())
+    earliest = first_n_per_group(cells.where(F.col("side") <= 1), ["r", "key", "side", "minute"], _evidence_order(), most, "_rn")
+    firsts = first_n_per_group(to_ticks(earliest.drop("_rn")), keys + ["side"], _evidence_order(), most, "_rn")
     firsts = firsts.where(F.col("_rn") <= per_side)
     entry = F.struct(F.col("side"), F.col("_rn"), F.struct(*[F.col(c) for c in EVIDENCE_FIELDS]).alias("e"))
     ev = firsts.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_ev")).select(
         *keys, F.transform("_ev", lambda x: x["e"]).alias("evidence")
     )
-    recon_ips = _first_distinct(
-        cells.where((F.col("r") == 1) & (F.col("side") == 0)), keys, F.col("ip_source"), 5, "recon_ips"
-    )
+    probes = cells.where((r == 1) & (F.col("side") == 0)).select("r", "key", "minute", "ip_source").distinct()
+    recon_ips = _first_distinct(to_ticks(probes), keys, F.col("ip_source"), 5, "recon_ips")
     joined = firing.join(ev, keys, "left").join(recon_ips, keys, "left")
-    name = F.element_at(F.create_map(*[x for n, (nm, _, _) in _RULES.items() for x in (F.lit(n), F.lit(nm))]), r)
+    name, span = _by_rule({k: rule[0] for k, rule in rules.items()}), _by_rule({k: f"{rule[1]} minutes" for k, rule in rules.items()})
     severity = F.when(r.isin(1, 2, 4), F.lit("CRITICAL")).otherwise(F.lit("HIGH"))
     n_all = F.col("n0") + F.col("n1") + F.col("n2")
     description = (
-        F.when(r == 1, F.format_string("%d web probes and %d sensitive table dumps within %s", F.col("n0") + F.col("n2"), F.col("n1"), F.lit("5 minutes")))
-        .when(r == 2, F.format_string("critical alerts from web (%d) and database (%d) within %s", F.col("n0"), F.col("n1"), F.lit("2 minutes")))
-        .when(r == 3, F.format_string("%s triggered %d web rules within %s", F.col("key"), F.size("rules0"), F.lit("3 minutes")))
-        .when(r == 4, F.format_string("%s logged in after failures on %d hosts within %s", F.col("key"), F.size("hosts"), F.lit("5 minutes")))
-        .otherwise(F.format_string("%d file integrity changes on %d hosts within %s", n_all, F.size("hosts"), F.lit("5 minutes")))
+        F.when(r == 1, F.format_string("%d web probes and %d sensitive table dumps within %s", F.col("n0") + F.col("n2"), F.col("n1"), span))
+        .when(r == 2, F.format_string("critical alerts from web (%d) and database (%d) within %s", F.col("n0"), F.col("n1"), span))
+        .when(r == 3, F.format_string("%s triggered %d web rules within %s", F.col("key"), F.size("rules0"), span))
+        .when(r == 4, F.format_string("%s logged in after failures on %d hosts within %s", F.col("key"), F.size("hosts"), span))
+        .otherwise(F.format_string("%d file integrity changes on %d hosts within %s", n_all, F.size("hosts"), span))
     )
     context = F.struct(
         F.when(r.isin(3, 4), F.col("key")).cast("string").alias("ip"),
@@ -337,6 +353,53 @@ def correlate(events: DataFrame) -> DataFrame:
     )
 
 
+def cases(incidents: DataFrame, ip: Column | None = None) -> DataFrame:
+    """Incidents of one rule and IP on successive ticks, merged into one case.
+
+    A tick without an incident ends a case. ``ip`` is the incident's own IP, null for
+    rules without one; it is compared exactly. Each group holds one row a minute at
+    most, so its size is bounded by the time covered.
+    """
+    ip = F.col("context.ip") if ip is None else ip
+    ticks = incidents.select("rule", ip.alias("ip"), "severity", "ts")
+    in_time = Window.partitionBy("rule", "ip").orderBy("ts")
+    begins = F.coalesce(F.col("ts") > F.lag("ts").over(in_time) + F.expr(f"interval {EVERY}"), F.lit(True))
+    numbered = ticks.withColumn("begins", begins).withColumn("case", F.sum(F.col("begins").cast("int")).over(in_time))
+    return numbered.groupBy("rule", "ip", "case").agg(
+        F.max("severity").alias("severity"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("incidents")
+    ).drop("case")
+
+
+def threshold_sweep(
+    events: DataFrame, lookbacks: Sequence[int] = (2, 3, 5, 10), minimums: Sequence[int] = (2, 3, 5)
+) -> DataFrame:
+    """How many incidents sustained attack and lateral movement would raise under other settings.
+
+    The events are read once and reduced to the distinct rules or hosts of each IP
+    and minute; every look-back, in minutes, is put together from these.
+    """
+    member = events.select(F.explode(_memberships()).alias("m"), "rule", "host", F.date_trunc("minute", "ts").alias("minute"))
+    names = {3: "SUSTAINED_ATTACK", 4: "WAZUH_LATERAL_MOVE"}
+    seen = member.where(F.col("m.r").isin(*names)).select(
+        "m.r", F.col("m.key").alias("ip"), "minute", F.when(F.col("m.r") == 3, F.col("rule")).otherwise(F.col("host")).alias("item")
+    ).distinct()
+    ticked = seen.withColumn("lookback_minutes", F.explode(F.array(*map(F.lit, lookbacks)))).withColumn(
+        "k", F.explode(F.sequence(F.lit(1), "lookback_minutes"))
+    )
+    tick = (F.col("minute") + F.make_interval(mins=F.col("k"))).alias("tick")
+    counted = ticked.select("r", "lookback_minutes", "ip", tick, "item").distinct().groupBy("r", "lookback_minutes", "ip", "tick").count()
+    levels = F.filter(F.array(*map(F.lit, minimums)), lambda m: m <= F.col("count"))
+    by_ip = counted.select("r", "lookback_minutes", "ip", F.explode(levels).alias("minimum")).groupBy("r", "lookback_minutes", "minimum", "ip").count()
+    found = by_ip.groupBy("r", "lookback_minutes", "minimum").agg(F.sum("count").alias("incidents"), F.count("*").alias("ips"))
+    grid = events.sparkSession.createDataFrame(
+        [(r, name, look, least) for r, name in names.items() for look in lookbacks for least in minimums],
+        "r int, rule string, lookback_minutes int, minimum int",
+    )
+    return grid.join(F.broadcast(found), ["r", "lookback_minutes", "minimum"], "left").select(
+        "rule", "lookback_minutes", "minimum", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("incidents", "ips"))
+    )
+
+
 def evidence_type() -> str:
     fields = ",".join(f"{c}:{'timestamp' if c == 'ts' else 'string'}" for c in EVIDENCE_FIELDS)
     return f"array<struct<{fields}>>"

@@ -26,7 +26,7 @@ def web_summary(stats: DataFrame) -> DataFrame:
     return windows.unionByName(flagged).agg(
         F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("windows"),
         F.coalesce(F.sum("requests_total"), F.lit(0)).cast("long").alias("requests"),
-        (F.coalesce(F.sum("bytes_total"), F.lit(0)).cast("double") / F.lit(1024.0 * 1024.0)).alias("megabytes"),
+        (F.coalesce(F.sum(F.col("bytes_total").cast("decimal(20,0)")), F.lit(0)).cast("double") / F.lit(1024.0 * 1024.0)).alias("megabytes"),
         F.count_distinct("ip").alias("suspicious_ips"),
     )
 

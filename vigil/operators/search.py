@@ -46,7 +46,8 @@ def search_events(
 def search_text(events: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Events whose description words include every term, ignoring case."""
     wanted = sorted({t.lower() for t in terms})
-    words = F.regexp_extract_all(F.lower(F.col("description")), F.lit(WORD), 0)
+    # words end where their letters do as written: some capitals become two characters in lower case
+    words = F.transform(F.regexp_extract_all("description", F.lit(WORD), 0), F.lower)
     cond = F.lit(True)
     for term in wanted:
         cond = cond & F.array_contains(words, F.lower(F.lit(term)))

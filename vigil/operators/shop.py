@@ -82,7 +82,7 @@ def shop_summary(windows: DataFrame) -> DataFrame:
     return windows.agg(
         F.count(F.lit(1)).alias("windows"),
         F.coalesce(F.sum("events_total"), F.lit(0)).cast("long").alias("events"),
-        _cents(F.coalesce(F.sum(F.col("revenue").cast("decimal(20,2)")), F.lit(0))).alias("revenue"),
+        _cents(F.coalesce(F.sum(F.col("revenue").cast("decimal(36,2)")), F.lit(0))).alias("revenue"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.frames import shared
-from vigil.functions.numbers import int_div, ratio_half_up
+from vigil.functions.numbers import MOST, int_div, ratio_half_up, total
 from vigil.functions.time import tumbling
 
 # Probe paths matched exactly and case-sensitively.
@@ -102,12 +102,12 @@ def web_window_totals(web: DataFrame, size: str = WINDOW) -> DataFrame:
     the shuffle instead of being carried as a distinct set.
     """
     per_ip = _windowed(web, size).groupBy("window", "ip").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")
+        F.count(F.lit(1)).alias("n"), total("bytes").alias("b")
     )
     return per_ip.groupBy("window").agg(
         F.sum("n").alias("requests_total"),
         F.count(F.lit(1)).alias("unique_ips"),
-        F.sum("b").cast("long").alias("bytes_total"),
+        total("b").alias("bytes_total"),
     ).select(*_bounds(), "requests_total", "unique_ips", "bytes_total")
 
 
@@ -173,8 +173,8 @@ def web_window_facts(web: DataFrame, size: str = WINDOW) -> DataFrame:
     exploded = _windowed(web, size).select("window", F.explode(dims).alias("d"))
     return shared(
         exploded.groupBy("window", F.col("d.kind").alias("kind"), F.col("d.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("d.b").cast("long").alias("bytes"))
-        .select(*_bounds(), "kind", "key", "n", "bytes")
+        .agg(F.count(F.lit(1)).alias("n"), F.try_sum("d.b").alias("bytes"))
+        .select(*_bounds(), "kind", "key", "n", F.coalesce("bytes", F.lit(MOST)).alias("bytes"))
     )
 
 
@@ -194,7 +194,7 @@ def web_stats_from_facts(facts: DataFrame, limit: int = REQUEST_LIMIT, top: int
     return rows.groupBy("window_start", "window_end").agg(
         F.sum(F.when(is_ip, F.col("n"))).alias("requests_total"),
         F.count_if(is_ip).alias("unique_ips"),
-        F.coalesce(F.sum(F.when(is_ip, F.col("bytes"))), F.lit(0)).cast("long").alias("bytes_total"),
+        F.coalesce(total(F.when(is_ip, F.col("bytes"))), F.lit(0)).alias("bytes_total"),
         _entries_map("class").alias("status_classes"),
         _entries_map("top").alias("top_paths"),
         _entries_map("method").alias("methods"),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil import run
 from vigil.operators import audit as A
 from vigil.operators import correlate as C
 from vigil.operators import normalize as N
@@ -20,7 +21,7 @@ from vigil.operators import web as W
 from vigil.plans.audit import flagged_statements
 from vigil.plans.tables import topic
 from vigil.plans.web import web_records
-from vigil.session import materialize
+from vigil.session import configure, materialize, scratch_folder
 from vigil.sources import records as R
 
 # The day the stored tables cover, used as the search look-back of the registered queries.
@@ -131,10 +132,44 @@ def file_integrity_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All incidents of the five correlation rules.
 
-    The event table feeds the rules' counts, evidence and recon IPs, so it is
-    computed once into the checkpoint folder when the session names one.
+    Alert events feed the rules' counts, evidence and recon IPs, so they are
+    computed once into the checkpoint folder when the session names one. No rule
+    looks at single web errors.
     """
-    return C.correlate(materialize(events(spark, data_dir)))
+    alerts = N.normalize(
+        web_alerts=web_alerts(spark, data_dir), db_alerts=db_alerts(spark, data_dir), host_alerts=host_alerts(spark, data_dir)
+    )
+    return C.correlate(materialize(alerts))
+
+
+def correlation_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that other look-backs and minimums would raise over the recorded drills."""
+    drills = W.web_alerts(web_records(spark, data_dir, "drill_web_topic"), per_ip=True)
+    return C.threshold_sweep(N.normalize(web_alerts=drills, host_alerts=host_alerts(spark, data_dir)))
+
+
+def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of the recorded drills, merged into cases by the incident job."""
+    configure(spark)
+    drill, audited, host = (f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("drill_web_topic", "drill_audit_topic", "hostalert_topic"))
+    return run.incident_cases(spark, drill, audited, host, scratch_folder(spark))
+
+
+def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the stored shop, web and audit topics give."""
+    configure(spark)
+    sources = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("shop_topic", "weblog_topic", "audit_topic")]
+    return run.publish_results(spark, *sources, scratch_folder(spark))
+
+
+def event_table_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after the normalization job ran twice over the same topics."""
+    configure(spark)
+    sources = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("weblog_topic", "audit_topic", "hostalert_topic")]
+    folder = scratch_folder(spark)
+    for _ in range(2):
+        table = run.event_normalization(spark, *sources, f"{folder}/out", f"{folder}/checkpoints")
+    return table
 
 
 def evidence_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.operators import lateness
 from vigil.operators import reports as RP
 from vigil.operators import web as W
 from vigil.plans.tables import topic
 from vigil.sources import records as R
 
 
-def web_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted web request records, redelivered copies included."""
-    return R.accepted(R.decode_web(topic(spark, data_dir, "weblog_topic")))
+def web_records(spark: SparkSession, data_dir: str, name: str = "weblog_topic") -> DataFrame:
+    """Accepted web request records of a stored topic, redelivered copies included."""
+    return R.accepted(R.decode_web(topic(spark, data_dir, name)))
 
 
 def decode_web_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def rejected_web_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rejected(R.decode_web(topic(spark, data_dir, "weblog_topic")))
 
 
+def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web records and windows that a stream would lose under each lateness allowance."""
+    return lateness.lateness_report(web_records(spark, data_dir))
+
+
 def flag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.flag_requests(web_records(spark, data_dir))
 

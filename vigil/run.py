@@ -24,7 +24,7 @@ from vigil.operators import tables as B
 from vigil.operators import web as W
 from vigil.sources import access_log as L
 from vigil.sources import records as R
-from vigil.sources.topics import keyed_json, read_topic_table, stream_topic_table
+from vigil.sources.topics import keyed_json, messages, read_topic_table, stream_topic_table, unpublished
 from vigil.streaming import jobs as J
 from vigil.streaming.versioned import latest_rows, read_latest, read_versions, write_version
 
@@ -60,7 +60,7 @@ def _windowed(spark: SparkSession, job: J.WindowedJob, decode, source: str, out:
     _rejects_stream(spark, decode, source, out, checkpoint)
     result = J.run_stream(job, stream_topic_table(spark, source), _p(out, job.name), _p(checkpoint, job.name), delay)
     if close_at_end and (result.read_any or not _closed(spark, _p(out, job.name))):
-        J.finalize(job, read_topic_table(spark, source), _p(out, job.name), result)
+        J.finalize(job, spark, _p(out, job.name), _p(checkpoint, job.name), result)
     return J.current(spark, job, _p(out, job.name))
 
 
@@ -159,6 +159,64 @@ def correlation(spark: SparkSession, events_path: str, out: str) -> DataFrame:
     return spark.read.parquet(_p(out, "incidents"))
 
 
+def incident_cases(
+    spark: SparkSession, web_source: str, audit_source: str, host_source: str, out: str,
+    thresholds: C.Thresholds = C.Thresholds(), db_host: str = N.DB_HOST,
+) -> DataFrame:
+    """Detect, normalize and correlate recorded topics, and merge repeated incidents into cases.
+
+    Writes the event table, the incidents, the incidents as messages keyed by rule,
+    and the cases. Web alerts carry the IP of each hit.
+    """
+    web = R.accepted(R.decode_web(read_topic_table(spark, web_source)))
+    statements = A.with_flags(R.accepted(R.decode_audit(read_topic_table(spark, audit_source))))
+    hosts = R.accepted(R.decode_host_alerts(read_topic_table(spark, host_source)))
+    events = N.normalize(W.web_alerts(web, per_ip=True), A.db_alerts(statements), web, hosts, db_host)
+    events.write.mode("overwrite").partitionBy("event_date").parquet(_p(out, "events"))
+    alerts = spark.read.parquet(_p(out, "events")).where("source_type <> 'web'")
+    C.correlate(alerts, thresholds).write.mode("overwrite").parquet(_p(out, "incidents"))
+    incidents = spark.read.parquet(_p(out, "incidents"))
+    keyed_json(incidents, "rule").write.mode("overwrite").parquet(_p(out, "published"))
+    C.cases(incidents).write.mode("overwrite").parquet(_p(out, "cases"))
+    return spark.read.parquet(_p(out, "cases"))
+
+
+def publish_results(
+    spark: SparkSession, shop_source: str, web_source: str, audit_source: str, out: str,
+    shop_topic: str = "events-stats", web_topic: str = "log-stats", alert_topic: str = "security-alerts", db_topic: str = "db-alerts",
+) -> DataFrame:
+    """Publish window statistics keyed by their start and alerts keyed by severity, each to its topic.
+
+    ``out`` holds what was published. Running again, after a stop or with more
+    records, adds only the messages that are missing there.
+    """
+    web = R.accepted(R.decode_web(read_topic_table(spark, web_source)))
+    shop = S.shop_window_stats(R.accepted(R.decode_shop(read_topic_table(spark, shop_source))))
+    alerts = A.db_alerts(A.with_flags(R.accepted(R.decode_audit(read_topic_table(spark, audit_source)))))
+    start, severity = F.unix_seconds("window_start"), F.col("severity")
+    wanted = messages(shop, shop_topic, start).union(messages(W.web_window_stats(web), web_topic, start))
+    wanted = wanted.union(messages(W.web_alerts(web), alert_topic, severity)).union(messages(alerts, db_topic, severity))
+    spark.createDataFrame([], wanted.schema).write.mode("append").parquet(out)
+    unpublished(wanted, spark.read.parquet(out)).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def log_file_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Ingest all raw access-log files under a folder and report on each file.
+
+    Writes the parsed lines, their records keyed by ip, and the rejected lines with
+    file name, line number and reason.
+    """
+    parsed = L.parse_access_log(L.read_log_files(spark, folder), ("file_name", "block", "row"))
+    parsed.write.mode("overwrite").parquet(_p(out, "lines"))
+    lines = spark.read.parquet(_p(out, "lines"))
+    records = lines.where("reason is null").select("ip", "ts", "method", "path", "status", "bytes", "ua")
+    keyed_json(records, "ip").write.mode("overwrite").parquet(_p(out, "published"))
+    rejected = lines.where("reason is not null").select("file_name", "block", "row", "reason")
+    L.number_lines(rejected, lines).select("file_name", "line_no", "reason").write.mode("overwrite").parquet(_p(out, "rejects"))
+    return L.file_report(lines)
+
+
 def web_log_ingest(spark: SparkSession, lines: str, out: str) -> DataFrame:
     """Parse access-log lines; publish records keyed by ip; keep rejects and counts."""
     parsed = L.parse_access_log(L.read_access_lines(spark, lines))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -53,6 +54,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder for one run's tables, under the checkpoint folder that all executors share.
+
+    Only a local session may go without one; it gets a temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return f"{root.rstrip('/')}/runs/{uuid.uuid4().hex}"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="vigil-")
+
+
 def materialize(df):
     """Compute ``df`` once, into a Parquet table under the cluster's checkpoint folder.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.json import get_int, get_number, get_text, get_text_array, object_of
+from vigil.functions.text import BLANK
 from vigil.functions.time import parse_apache_time, parse_iso_time
 
 NOT_JSON_OBJECT = "value is not a UTF-8 JSON object"
@@ -87,6 +88,7 @@ def decode_web(records: DataFrame) -> DataFrame:
         "offset",
         "key",
         F.coalesce("_ts", "timestamp").alias("ts"),
+        "timestamp",
         F.col("_ts").isNull().alias("ts_from_record"),
         "ip",
         "method",
@@ -159,7 +161,7 @@ def decode_audit(records: DataFrame) -> DataFrame:
         get_int(v, "$.duration_ms").alias("duration_ms"),
         v.isNull().alias("_bad"),
     )
-    first_word = F.upper(F.regexp_extract("query_text", r"^\s*(\S+)", 1))
+    first_word = F.upper(F.regexp_extract("query_text", f"^[{BLANK}]*([^{BLANK}]+)", 1))
     return df.select(
         "partition",
         "offset",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOPIC_SCHEMA = (
@@ -85,6 +85,20 @@ def keyed_json(df: DataFrame, key_col: str, value_cols: Sequence[str] | None = N
     )
 
 
+def messages(df: DataFrame, topic: str, key: Column) -> DataFrame:
+    """One message (topic, key, value) per row; the value is the row as JSON, without its null columns."""
+    return df.select(F.lit(topic).alias("topic"), key.cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
+
+
+def unpublished(wanted: DataFrame, published: DataFrame) -> DataFrame:
+    """Messages that a topic lacks: of equal ones, as many as are missing."""
+    columns = ["topic", "key", "value"]
+    counted = wanted.groupBy(*columns).agg(F.count("*").alias("n"), F.lit(0).cast("long").alias("had"))
+    had = published.groupBy(*columns).agg(F.lit(0).cast("long").alias("n"), F.count("*").alias("had"))
+    missing = counted.union(had).groupBy(*columns).agg((F.sum("n") - F.sum("had")).alias("missing")).where("missing > 0")
+    return missing.select(*columns, F.explode(F.sequence(F.lit(1), "missing"))).select(*columns)
+
+
 def write_topic(df: DataFrame, topic: str, key_col: str, bootstrap_servers: str) -> None:
     """Publish rows of a batch DataFrame to a Kafka topic as keyed JSON."""
     (
