@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.storage import stored
+
 WORDS = 5
 BLOCKS = 10
 RADIUS = 2 * BLOCKS - 1
@@ -36,9 +38,13 @@ def blocks(variants: bool) -> Column:
     return F.explode(F.array(*keys))
 
 
-def small(frame: DataFrame) -> DataFrame:
-    """Broadcast a frame of counted size; a larger one is joined by a shuffle."""
-    return F.broadcast(frame) if frame.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else frame
+def small(frame: DataFrame, size: Column | int = 1) -> DataFrame:
+    """Broadcast a frame of counted size; a larger one is joined by a shuffle.
+
+    ``size`` says how many plain rows one row is worth.
+    """
+    total = frame.agg(F.sum(F.lit(size) if isinstance(size, int) else size)).first()[0] or 0
+    return F.broadcast(frame) if total <= BROADCAST_ROWS else frame
 
 
 def filled(places: str, least: float) -> Column:
@@ -71,17 +77,19 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     spots = hashed.select("doc_id", F.size("hs").alias("total"), F.posexplode("hs").alias("p", "h")).join(small(anchors), "h")
     start = F.greatest(F.lit(0), F.least(F.col("p") - F.col("at"), F.col("total") - F.col("m")))
     places = spots.select("doc_id", F.struct("m", start.alias("start")).alias("place")).groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
-    texts = docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", shingles("text").alias("hs"))
+    places = stored(places)
+    texts = docs.select("doc_id", "text").join(small(places, F.size("places")), "doc_id").select("doc_id", "places", shingles("text").alias("hs"))
     windows = texts.select("doc_id", "hs", F.explode(filled("places", least)).alias("w")).select(
         "doc_id", "w.start", "w.m", F.slice("hs", F.col("w.start") + 1, F.col("w.m")).alias("window")
     )
     windows = windows.where("size(window) > 0").withColumn("fp", simhash("window"))
     prints = items.withColumn("m", F.size("own")).withColumn("fp", simhash("own"))
-    index = prints.select("item_id", "m", "own", F.col("fp").alias("item_fp"), blocks(True).alias("key"))
+    index = prints.select("item_id", "m", F.col("fp").alias("item_fp"), blocks(True).alias("key")).distinct()
     near = windows.select("*", blocks(False).alias("key")).join(small(index), ["m", "key"]).where(f"bit_count(fp ^ item_fp) <= {RADIUS}")
+    near = near.dropDuplicates(["doc_id", "start", "item_id"]).join(small(items, F.size("own")), "item_id")
     shared = F.expr("""aggregate(array_distinct(own), 0, (n, x) -> n
         + least(size(filter(own, h -> h = x)), size(filter(window, h -> h = x))))""")
-    found = near.dropDuplicates(["doc_id", "start", "item_id"]).withColumn("shared", shared)
+    found = near.withColumn("shared", shared)
     found = found.withColumn("similarity", F.expr("shared / (size(own) + size(window) - shared)")).where(F.col("similarity") >= least)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("word"))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,17 @@ def predict(docs: DataFrame, model: Languages) -> DataFrame:
     return map_texts(docs, run, "lang_pred string, score double")
 
 
+def language_of(text: Column, model: Languages, spark: SparkSession) -> Column:
+    """Predicted language of a column of whole texts."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def name(texts: pa.Array) -> pa.Array:
+        return pa.array((shared.value.predict(t.as_py())[0] for t in texts), pa.string())
+
+    return name(text)
+
+
 def held_out() -> Column:
     """One document in five is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +39,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, fp) of every document."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "fp": [fingerprint(t, shingle) for t in frame["text"]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array((fingerprint(text.as_py(), shingle) for text in batch["text"]), pa.int64())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "fp": prints})
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return rows.mapInArrow(run, "doc_id long, fp long")
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def links(prints: DataFrame) -> DataFrame:
     in at most two bits, and a neighbour has at most 65 fingerprints around it,
     so a large group of copies gives no quadratic number of pairs.
     """
-    variants = prints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes before, 64 times as many after
+    variants = prints.repartition(tasks, "fp").select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
         "fp",
         F.expr("""shiftleft(cast(i as bigint), 32)
             | ((case when i < 32 then fp & 4294967295 else shiftrightunsigned(fp, 32) end) & ~shiftleft(1L, i % 32))""").alias("key"),

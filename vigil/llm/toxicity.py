@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.texts import map_texts
@@ -123,6 +124,16 @@ def severity(docs: DataFrame, model: Severity) -> DataFrame:
     return map_texts(docs, run, "severity double")
 
 
+def severity_of(text: Column, model: Severity) -> Column:
+    """Expected severity of a column of whole texts."""
+
+    @F.arrow_udf("double")
+    def expected(texts: pa.Array) -> pa.Array:
+        return pa.array((model.expected(t.as_py()) for t in texts), pa.float64())
+
+    return expected(text)
+
+
 def fit_labels(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> Severity:
     """Fit on about ``sample`` labelled documents: grade 1 if toxic, 2 if also of low quality."""
     share = min(1.0, sample / max(1, labels.count()))
