@@ -9,52 +9,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import decontamination, language, packing, simhash, toxicity
-from vigil.llm.storage import shared_folder
+from vigil.llm.storage import stored
+
+
+# Up to this many row numbers are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique doc_id each; their own, which can be null or repeat, is own_id.
+    """The text of each document under a number of its own as doc_id, since theirs can be null or repeat.
 
-    They are written first, since Spark numbers rows anew whenever it reads them.
+    ``docs`` must be read from files, as ``run`` does: Spark then splits them the
+    same way in every job and numbers the same row alike.
     """
-    path = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumns({"own_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
 
 
-def under_own_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Numbered rows as they were in ``docs``."""
-    return rows.withColumn("doc_id", F.col("own_id")).select(docs.columns)
+def without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents except those whose number is in the column doc_id of ``numbers``."""
+    row = f"row-{uuid.uuid4().hex}"
+    drop = stored(numbers.select(F.col("doc_id").alias(row)))
+    if drop.count() <= BROADCAST_ROWS:
+        drop = F.broadcast(drop)
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(drop, row, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity stays under half a grade."""
     model = toxicity.fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rows = numbered(docs)
-    bad = toxicity.severity(rows, model).where("severity >= 0.5").select("doc_id")
-    return under_own_ids(rows.join(bad, "doc_id", "left_anti"), docs)
+    return docs.where(toxicity.severity_of(F.col("text"), model) < 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters, in whatever language; texts without any have none."""
-    rows = numbered(docs)
-    unknown = language.predict(rows, language.fit(docs)).where("lang_pred = 'und'").select("doc_id")
-    return under_own_ids(rows.join(unknown, "doc_id", "left_anti"), docs)
+    return docs.where(language.language_of(F.col("text"), language.fit(docs), spark) != "und")
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    rows = numbered(docs)
-    groups = simhash.near_duplicates(rows, shingle=3, max_bits=2).join(rows.select("doc_id", "own_id"), "doc_id")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first"))
-    return under_own_ids(rows.join(first.select("first.doc_id"), "doc_id", "left_semi"), docs)
+    groups = stored(simhash.near_duplicates(numbered(docs), shingle=3, max_bits=2).select("doc_id", "component_id"))
+    groups = groups.join(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("own_id")), "doc_id")
+    place = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
+    groups = stored(groups.select("doc_id", "component_id", place.alias("place")))
+    first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return without(docs, groups.join(first, "component_id").where("place <> first"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = numbered(docs)
-    leaks = decontamination.contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return under_own_ids(rows.join(leaks, "doc_id", "left_anti"), docs)
+    leaks = decontamination.contaminated(numbered(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(docs, leaks.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
