@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, models, pre_tokenizers
 
+from vigil.llm.texts import small_batches
 from vigil.llm.tokens import byte_letters
 
 # How the vocabularies cut a text before merging: endings such as 's, words, numbers, other signs, white space.
@@ -92,6 +93,8 @@ def encode(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
     Every row gives a row, whatever its doc_id; an empty table gives none.
     """
 
+    small_batches(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = byte_bpe(ranks)
         for batch in batches:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.texts import map_texts
+from vigil.llm.texts import map_texts, small_batches
 
 LETTER = re.compile(r"[^\W\d_]")
 SYMBOLS = 100
@@ -101,6 +101,7 @@ def predict(docs: DataFrame, model: Languages) -> DataFrame:
 
 def language_of(text: Column, model: Languages, spark: SparkSession) -> Column:
     """Predicted language of a column of whole texts."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import components
 from vigil.llm.storage import stored
+from vigil.llm.texts import small_batches
 
 SEED = 42
 BLOCK = 1 << 16
@@ -39,6 +40,8 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, fp) of every document."""
 
+    small_batches(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array((fingerprint(text.as_py(), shingle) for text in batch["text"]), pa.int64())

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.texts import small_batches
+
 HELD = 50_000
 
 
@@ -19,6 +21,8 @@ def count_words(docs: DataFrame, find: Callable[[str | None], list[bytes]], enco
     when it holds ``HELD`` words.
     """
 
+    small_batches(docs.sparkSession)
+
     def rows(held: Counter[bytes]) -> pa.RecordBatch:
         words = pa.array((word.decode(encoding, "replace") for word in held), pa.string())
         return pa.RecordBatch.from_pydict({"word": words, "n": pa.array(held.values(), pa.int64())})
