@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import decontamination, language, packing, simhash, toxicity
 from vigil.llm.storage import stored
+from vigil.llm.texts import small_batches
 
 
 # Up to this many row numbers are sent to all tasks; more are joined by a shuffle.
@@ -36,6 +37,7 @@ def without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity stays under half a grade."""
+    small_batches(spark)
     model = toxicity.fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.severity_of(F.col("text"), model) < 0.5)
 
@@ -51,8 +53,8 @@ def keep_one_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     groups = groups.join(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("own_id")), "doc_id")
     place = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
     groups = stored(groups.select("doc_id", "component_id", place.alias("place")))
-    first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return without(docs, groups.join(first, "component_id").where("place <> first"))
+    first = groups.groupBy("component_id").agg(F.min("place").alias("first")).select("first.doc_id")
+    return without(docs, groups.join(first, "doc_id", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
