@@ -4,8 +4,10 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
+from vigil.llm.language import Languages
 from vigil.llm.licenses import Template, words
 from vigil.llm.packing import plan
 from vigil.llm.simhash import fingerprint
@@ -45,6 +47,12 @@ def test_fingerprint_of_odd_texts():
     assert fingerprint("One TWO", 3) == fingerprint("one  two", 3) != 0
 
 
+def test_signs_without_a_letter_have_no_language():
+    counts = pd.DataFrame({"lang": ["en", "fr"], "gram": [0x0A0A61, 0x0A0A62], "n": [5, 5]})
+    known = Languages(counts)
+    assert [known.predict(t)[0] for t in ("½ ² 10", "_1", "", None, "a²")] == ["und"] * 4 + ["en"]
+
+
 def test_template_regions():
     assert words("MIT-License x²") == [b"mit", b"license", "x²".encode()]
     template = Template("t", "under the [[terms of the]] mit license <<2>>")
