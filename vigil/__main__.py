@@ -21,6 +21,9 @@ JOBS = {
     "event-normalization": run.event_normalization,
     "event-stream": run.stream_events,
     "correlation": run.correlation,
+    "incident-cases": run.incident_cases,
+    "publish-results": run.publish_results,
+    "log-file-ingest": run.log_file_ingest,
     "web-log-ingest": run.web_log_ingest,
     "access-log-replay": run.access_log_replay,
     "client-bulk-load": run.client_bulk_load,
