@@ -92,6 +92,14 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert sorted(r["rank"] for r in few) == [1, 2]
 
 
+def test_nearest_vectors_with_large_numbers_and_repeated_queries(spark):
+    big = 1 << 30
+    rows = spark.createDataFrame([(0, [big, 1]), (1, [big, 2]), (2, [big, 3]), (3, [-big]), (4, [])], "id long, v array<long>")
+    first = rows.where("id = 0")
+    found = topk.top_products(first.union(first), rows, 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2, big * big + 3), (0, 2, 1, big * big + 2), (0, 3, 4, 0)]
+
+
 def test_language_of_held_out_documents(spark, data_root):
     found = language.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang is not null")
