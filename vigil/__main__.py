@@ -18,6 +18,7 @@ JOBS = {
     "web-detection": run.web_detection,
     "shop-stats": run.shop_stats,
     "db-detection": run.db_detection,
+    "audit-trail": run.audit_trail,
     "event-normalization": run.event_normalization,
     "event-stream": run.stream_events,
     "correlation": run.correlation,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -54,3 +55,22 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     return joined.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("long")).drop(
         "_pid", "_rn", "_off", "_tie"
     )
+
+
+@contextmanager
+def numbered(df: DataFrame, name: str, first: int = 1) -> Iterator[DataFrame]:
+    """``df`` with a number of its own for every row, from ``first`` on and without gaps, in no set order.
+
+    Rows are counted per partition and shifted by the earlier partitions' counts,
+    so none moves. They are kept in the executors' storage while the block runs.
+    """
+    row = F.monotonically_increasing_id()
+    placed = df.withColumn("_part", F.shiftright(row, 33)).withColumn("_row", row.bitwiseAND((1 << 33) - 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"))
+        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+        number = (F.col("_start") + F.col("_row") + first).cast("long").alias(name)
+        yield placed.join(F.broadcast(starts), "_part").select(number, *df.columns)
+    finally:
+        placed.unpersist()

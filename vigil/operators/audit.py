@@ -7,6 +7,7 @@ rules reproduce exactly what a monitoring team agreed to flag.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,6 +86,35 @@ def classify_queries(flagged: DataFrame) -> DataFrame:
     return flagged.select("partition", "offset", "user_db", "query_type", "is_dump", "is_ddl", "is_recon")
 
 
+def audit_trail(flagged: DataFrame) -> DataFrame:
+    """Who ran what on which table, from where and when: one row per statement and table it names.
+
+    A statement that names no table has one row without a table.
+    """
+    return flagged.select(
+        "user_db", F.col("query_type").alias("action"), F.explode_outer("tables").alias("table_name"), "query_text", "ip_source",
+        F.col("ts").alias("created_at"),
+    )
+
+
+def first_uses(flagged: DataFrame, learn_until: dt.datetime) -> DataFrame:
+    """Source addresses and tables that an account uses for the first time at or after ``learn_until``.
+
+    Uses count by event time, so records that arrive late are still learned from.
+    ``known_account`` tells a changed account from one that is new itself.
+    """
+    seen = F.concat(
+        F.array(F.struct(F.lit("account").alias("kind"), F.lit("").alias("value"))),
+        F.when(F.col("ip_source") != "", F.array(F.struct(F.lit("ip").alias("kind"), F.col("ip_source").alias("value")))).otherwise(F.array()),
+        F.transform("tables", lambda t: F.struct(F.lit("table").alias("kind"), t.alias("value"))),
+    )
+    uses = flagged.select("user_db", "ts", F.inline(seen)).groupBy("user_db", "kind", "value")
+    uses = uses.agg(F.min("ts").alias("first_ts"), F.count("*").alias("statements"))
+    start = F.lit(learn_until)
+    accounts = uses.where("kind = 'account'").select("user_db", (F.col("first_ts") < start).alias("known_account"))
+    return uses.where((F.col("kind") != "account") & (F.col("first_ts") >= start)).join(accounts, "user_db")
+
+
 def _sensitive(tables: Column, sensitive: Sequence[str]) -> Column:
     return F.array_sort(F.array_intersect(tables, F.array(*[F.lit(t) for t in sensitive])))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,47 +70,97 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def lag_by_group(samples: DataFrame, last_sample: dt.datetime | None = None) -> DataFrame:
-    """Consumer lag summed per group at each 15-second step.
+def at_steps(samples: DataFrame, last_sample: dt.datetime) -> DataFrame:
+    """The value of each series at every 15-second step up to ``last_sample``: (metric, labels, t, value).
 
     A sample is the latest of its series for the steps from its own time up to
     the next sample, at most 5 minutes on, so each sample expands to a bounded
-    run of steps rather than being compared with every step. ``last_sample``
-    bounds the steps; by default it is the latest sample time of the input.
+    run of steps rather than being compared with every step. ``t`` is in
+    microseconds.
+    """
+    series = Window.partitionBy("metric", "labels").orderBy("ts")
+    step, lookback = STEP_SECONDS * 1_000_000, LAG_LOOKBACK_SECONDS * 1_000_000
+    us = _micros(F.col("ts"))
+    upper = F.least(F.coalesce(F.lead(us).over(series), us + lookback) - 1, us + lookback - 1, _micros(F.lit(last_sample)))
+    spans = samples.select("metric", "labels", "value", (us + F.pmod(-us, F.lit(step))).alias("a"), (upper - F.pmod(upper, F.lit(step))).alias("b"))
+    return spans.where("a <= b").select("metric", "labels", F.explode(F.sequence("a", "b", F.lit(step))).alias("t"), "value")
+
+
+def lag_by_group(samples: DataFrame, last_sample: dt.datetime | None = None) -> DataFrame:
+    """Consumer lag summed per group at each 15-second step.
+
+    ``last_sample`` bounds the steps; by default it is the latest sample time of
+    the input.
     """
     s = clean_samples(samples)
     if last_sample is None:
         last_sample = s.agg(F.max("ts")).first()[0]
     if last_sample is None:
         return s.sparkSession.createDataFrame([], "ts timestamp, consumergroup string, lag double, lag_total double")
-    lag = s.where(F.col("metric") == LAG_METRIC)
-    series = Window.partitionBy("metric", "labels").orderBy("ts")
-    step = STEP_SECONDS * 1_000_000
-    us = _micros(F.col("ts"))
-    nxt = F.lead(us).over(series)
-    bound = _micros(F.lit(last_sample))
-    upper = F.least(F.coalesce(nxt - 1, us + LAG_LOOKBACK_SECONDS * 1_000_000 - 1), us + LAG_LOOKBACK_SECONDS * 1_000_000 - 1, bound)
-    first_step = us + F.pmod(-us, F.lit(step))
-    last_step = upper - F.pmod(upper, F.lit(step))
-    spans = lag.select(
-        label(F.col("labels"), "consumergroup").alias("consumergroup"),
-        "value",
-        first_step.alias("a"),
-        last_step.alias("b"),
-    ).where(F.col("a") <= F.col("b"))
-    steps = spans.select(
-        "consumergroup", "value", F.explode(F.sequence("a", "b", F.lit(step))).alias("t")
-    )
-    per_group = steps.groupBy("t", "consumergroup").agg(F.sum("value").alias("lag"))
-    per_step = Window.partitionBy("t")
+    steps = at_steps(s.where(F.col("metric") == LAG_METRIC), last_sample)
+    per_group = steps.groupBy("t", label(F.col("labels"), "consumergroup").alias("consumergroup")).agg(F.sum("value").alias("lag"))
     return per_group.select(
         F.timestamp_micros("t").alias("ts"),
         "consumergroup",
         "lag",
-        F.sum("lag").over(per_step).alias("lag_total"),
+        F.sum("lag").over(Window.partitionBy("t")).alias("lag_total"),
     )
 
 
+@dataclass(frozen=True)
+class Panel:
+    """How a metric is shown: times ``scale``, and in which colour."""
+
+    scale: float = 1.0
+    red_below: float | None = None
+    orange_below: float | None = None
+    red_from: float | None = None
+
+    def status(self, value: Column) -> Column:
+        red = F.lit(False)
+        if self.red_below is not None:
+            red = red | (value < self.red_below)
+        if self.red_from is not None:
+            red = red | (value >= self.red_from)
+        orange = F.lit(False) if self.orange_below is None else value < self.orange_below
+        return F.when(red, "red").when(orange, "orange").otherwise("green")
+
+
+# Panels of the broker overview, by metric.
+PANELS = {
+    "kafka_brokers": Panel(red_below=1),
+    "kafka_server_kafkaserver_brokerstate": Panel(red_below=3),
+    "kafka_network_socketserver_networkprocessoravgidlepercent": Panel(scale=100, red_below=30, orange_below=70),
+    "kafka_server_replicamanager_underreplicatedpartitions": Panel(red_from=1),
+    "kafka_server_replicamanager_partitioncount": Panel(),
+    "kafka_server_replicamanager_leadercount": Panel(),
+    "kafka_server_metadataloader_currentcontrollerid": Panel(),
+}
+LOG_SIZE_PREFIX = "kafka_log_log_size_topic_"
+
+
+def broker_overview(samples: DataFrame, panels: Mapping[str, Panel] = PANELS, log_sizes: str = LOG_SIZE_PREFIX) -> DataFrame:
+    """Every panel's series at each 15-second step, with its colour.
+
+    Metrics that start with ``log_sizes`` are panels of their own without limits.
+    The panel ``messages`` adds up the offsets of a topic's partitions.
+    """
+    last_sample = samples.agg(F.max("ts")).first()[0]
+    if last_sample is None:
+        return samples.sparkSession.createDataFrame([], "ts timestamp, panel string, series string, value double, status string")
+    metric = F.col("metric")
+    shown = metric.isin(*panels, OFFSET_METRIC) | metric.startswith(log_sizes)
+    steps = at_steps(clean_samples(samples.where(shown)), last_sample)
+    ts = F.timestamp_micros("t").alias("ts")
+    value, status = F.col("value"), F.lit("green")
+    for name, panel in panels.items():
+        status = F.when(metric == name, panel.status(F.col("value") * panel.scale)).otherwise(status)
+        value = F.when(metric == name, F.col("value") * panel.scale).otherwise(value)
+    single = steps.where(metric != OFFSET_METRIC).select(ts, metric.alias("panel"), F.col("labels").alias("series"), value.alias("value"), status.alias("status"))
+    topics = steps.where(metric == OFFSET_METRIC).groupBy("t", label(F.col("labels"), "topic").alias("series")).agg(F.sum("value").alias("value"))
+    return single.unionByName(topics.where("series is not null").select(ts, F.lit("messages").alias("panel"), "series", "value", F.lit("green").alias("status")))
+
+
 def message_rate(samples: DataFrame, over_seconds: int = 60, metric: str = OFFSET_METRIC) -> DataFrame:
     """Messages per second per partition from its cumulative offset counter.
 

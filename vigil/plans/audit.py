@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil import run
 from vigil.operators import audit as A
 from vigil.plans.tables import topic
+from vigil.session import configure, scratch_folder
 from vigil.sources import records as R
 
+# Noon of the day the stored tables cover: what accounts did before is their usual behaviour.
+LEARN_UNTIL = dt.datetime(2026, 6, 9, 12, 0, tzinfo=dt.timezone.utc)
+
 
 def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.accepted(R.decode_audit(topic(spark, data_dir, "audit_topic")))
@@ -83,3 +90,15 @@ def db_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def db_user_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flagged_statements(spark, data_dir)
     return A.db_user_day_profile(flagged, A.db_alerts(flagged))
+
+
+def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit log that the stored audit topic fills."""
+    configure(spark)
+    folder = scratch_folder(spark)
+    return run.audit_trail(spark, f"{data_dir.rstrip('/')}/audit_topic.parquet", f"{folder}/out", f"{folder}/checkpoints")
+
+
+def new_account_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and tables that accounts first use in the second half of the day."""
+    return A.first_uses(flagged_statements(spark, data_dir), LEARN_UNTIL)

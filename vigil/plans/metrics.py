@@ -27,3 +27,8 @@ def message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.health_status(samples(spark, data_dir))
+
+
+def broker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker overview over the whole time that samples were taken."""
+    return M.broker_overview(samples(spark, data_dir).unionByName(table(spark, data_dir, "broker_samples")))

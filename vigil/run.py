@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.ranking import numbered
 from vigil.operators import audit as A
 from vigil.operators import correlate as C
 from vigil.operators import normalize as N
@@ -26,7 +27,7 @@ from vigil.sources import access_log as L
 from vigil.sources import records as R
 from vigil.sources.topics import keyed_json, messages, read_topic_table, stream_topic_table, unpublished
 from vigil.streaming import jobs as J
-from vigil.streaming.versioned import latest_rows, read_latest, read_versions, write_version
+from vigil.streaming.versioned import latest_rows, read_latest, read_snapshot, read_versions, write_snapshot, write_version
 
 
 def _p(*parts: str) -> str:
@@ -131,29 +132,53 @@ def event_normalization(
 
     Web errors and host alerts are appended as they come; web and database
     alerts are those of the detection jobs, which run first, and are written
-    anew, since late records can change a window's alerts. Running again adds
-    only what is new. Rejects lie beside each source's output, and ingest counts
+    anew, since late records can change a window's alerts. Readers get the new
+    alerts at once when all are stored; a run that stops before leaves them the
+    old ones. Running again adds only what is new. Rejects lie beside each source's output, and ingest counts
     cover all records so far.
     """
     web_alerts = web_detection(spark, web_source, _p(out, "web"), _p(checkpoint, "web"))
     db_alerts = db_detection(spark, audit_source, _p(out, "db"), _p(checkpoint, "db"))
     _rejects_stream(spark, R.decode_host_alerts, host_source, _p(out, "wazuh"), _p(checkpoint, "wazuh"))
     stream_events(spark, web_source, host_source, out, checkpoint)
-    for name, events in (("security", N.normalize_web_alerts(web_alerts)), ("db", N.normalize_db_alerts(db_alerts, db_host))):
-        target = _p(out, "events", f"source={name}", "batch=0")
-        N.with_event_date(events).write.mode("overwrite").partitionBy("event_date").parquet(target)
+    alerts = N.normalize_web_alerts(web_alerts).unionByName(N.normalize_db_alerts(db_alerts, db_host))
+    write_snapshot(N.with_event_date(alerts), _p(out, "events"), partition_by=["event_date"])
     web_dec, host_dec = R.decode_web(read_topic_table(spark, web_source)), R.decode_host_alerts(read_topic_table(spark, host_source))
     N.ingest_counts(web_alerts, db_alerts, web_dec, host_dec).write.mode("overwrite").parquet(_p(out, "ingest_counts"))
-    return _event_table(spark, out)
+    return event_table(spark, _p(out, "events"))
 
 
-def _event_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.option("basePath", _p(out, "events")).parquet(_p(out, "events")).drop("source", "batch")
+def event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored events: those appended as they came, and the alerts as last switched to."""
+    appended = spark.read.parquet(path).drop("source", "batch")
+    alerts = read_snapshot(spark, path)
+    return appended if alerts is None else appended.unionByName(alerts)
+
+
+def audit_trail(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Append who ran what on which table to the audit log, from the audited statements.
+
+    Ids count on from batch to batch. A batch that a restart replays replaces its
+    own rows and gives them ids from the same start, so no row is added twice.
+    """
+    _rejects_stream(spark, R.decode_audit, source, out, checkpoint)
+    log = _p(out, "audit_log")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        before = read_versions(batch.sparkSession, log).where(F.col("version") < batch_id) if batch_id else None
+        last = before.agg(F.max("id")).first()[0] if before else None
+        with numbered(batch, "id", (last or 0) + 1) as rows:
+            write_version(rows, log, batch_id)
+
+    trail = A.audit_trail(A.with_flags(R.accepted(R.decode_audit(stream_topic_table(spark, source)))))
+    writer = trail.writeStream.option("checkpointLocation", _p(checkpoint, "audit_log")).foreachBatch(append)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_versions(spark, log).drop("version")
 
 
 def correlation(spark: SparkSession, events_path: str, out: str) -> DataFrame:
     """Incidents of the five correlation rules over the stored event table."""
-    incidents = C.correlate(spark.read.parquet(events_path))
+    incidents = C.correlate(event_table(spark, events_path))
     incidents.write.mode("overwrite").parquet(_p(out, "incidents"))
     keyed_json(incidents, "rule").write.mode("overwrite").parquet(_p(out, "published"))
     return spark.read.parquet(_p(out, "incidents"))
@@ -301,4 +326,4 @@ def stream_events(
             .start()
         )
         query.awaitTermination()
-    return _event_table(spark, out)
+    return event_table(spark, _p(out, "events"))
