@@ -204,12 +204,16 @@ def _statement_windows(flagged: DataFrame, size: str) -> DataFrame:
     return flagged.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
+def full_reads(flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_TABLES) -> DataFrame:
+    """Statements that read a sensitive table in full, with those tables as ``hit_tables``."""
+    hits = flagged.withColumn("hit_tables", _sensitive(F.col("tables"), sensitive))
+    return hits.where(F.col("is_dump") & (F.size("hit_tables") > 0))
+
+
 def table_dump(flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_TABLES, size: str = WINDOW) -> DataFrame:
     """CRITICAL per full read of a sensitive table; admins are not exempt."""
-    hits = _statement_windows(flagged, size).withColumn("hit_tables", _sensitive(F.col("tables"), sensitive))
-    hits = hits.where(F.col("is_dump") & (F.size("hit_tables") > 0))
     return _alerts(
-        hits,
+        full_reads(_statement_windows(flagged, size), sensitive),
         severity=F.lit("CRITICAL"),
         rule=F.lit("TABLE_DUMP"),
         description=F.concat(F.lit("full read of sensitive tables: "), F.array_join("hit_tables", ", ")),

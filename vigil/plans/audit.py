@@ -16,12 +16,12 @@ from vigil.sources import records as R
 LEARN_UNTIL = dt.datetime(2026, 6, 9, 12, 0, tzinfo=dt.timezone.utc)
 
 
-def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.accepted(R.decode_audit(topic(spark, data_dir, "audit_topic")))
+def audit_records(spark: SparkSession, data_dir: str, name: str = "audit_topic") -> DataFrame:
+    return R.accepted(R.decode_audit(topic(spark, data_dir, name)))
 
 
-def flagged_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.with_flags(audit_records(spark, data_dir))
+def flagged_statements(spark: SparkSession, data_dir: str, name: str = "audit_topic") -> DataFrame:
+    return A.with_flags(audit_records(spark, data_dir, name))
 
 
 def decode_audit_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil import run
 from vigil.operators import audit as A
+from vigil.operators import backtrace, load
 from vigil.operators import correlate as C
 from vigil.operators import normalize as N
 from vigil.operators import search as Q
@@ -23,6 +24,7 @@ from vigil.plans.tables import topic
 from vigil.plans.web import web_records
 from vigil.session import configure, materialize, scratch_folder
 from vigil.sources import records as R
+from vigil.sources.topics import read_topic_table
 
 # The day the stored tables cover, used as the search look-back of the registered queries.
 SEARCH_AS_OF = dt.datetime(2026, 6, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -155,6 +157,18 @@ def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.incident_cases(spark, drill, audited, host, scratch_folder(spark))
 
 
+def dump_backtrace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What came before each full table read of the recorded drills."""
+    return backtrace.dump_backtrace(flagged_statements(spark, data_dir, "drill_audit_topic"), web_records(spark, data_dir, "drill_web_topic"))
+
+
+def partition_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and hot key of every partition of the four topics, minute by minute."""
+    configure(spark)
+    names = ("weblog_topic", "shop_topic", "audit_topic", "hostalert_topic")
+    return load.hot_keys(read_topic_table(spark, *(f"{data_dir.rstrip('/')}/{name}.parquet" for name in names)))
+
+
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the stored shop, web and audit topics give."""
     configure(spark)

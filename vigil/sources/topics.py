@@ -18,9 +18,9 @@ TOPIC_SCHEMA = (
 TOPIC_COLUMNS = ["topic", "key", "value", "partition", "offset", "timestamp"]
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded, repeatable read of a stored topic table."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+def read_topic_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """Bounded, repeatable read of stored topic tables."""
+    return spark.read.schema(TOPIC_SCHEMA).parquet(*paths)
 
 
 def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
