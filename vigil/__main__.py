@@ -17,6 +17,7 @@ JOBS = {
     "web-stats": run.web_stats,
     "web-detection": run.web_detection,
     "shop-stats": run.shop_stats,
+    "live-shop-table": run.live_shop_table,
     "db-detection": run.db_detection,
     "audit-trail": run.audit_trail,
     "event-normalization": run.event_normalization,

@@ -288,16 +288,10 @@ def multi_table_access_from_activity(activity: DataFrame, min_tables: int = MIN_
     )
 
 
-def statement_alerts(
-    flagged: DataFrame,
-    sensitive: Sequence[str] = SENSITIVE_TABLES,
-    admins: Sequence[str] = ADMIN_ACCOUNTS,
-    size: str = WINDOW,
-) -> DataFrame:
-    """The three per-statement rules in one pass: each statement yields up to three alerts."""
+def _findings(sensitive: Sequence[str], admins: Sequence[str]) -> Column:
+    """What the three per-statement rules say of a statement: severity, rule, description and tables of each alert."""
     hit = _sensitive(F.col("tables"), sensitive)
     admin = F.col("user_db").isin(*admins)
-    query = F.substring("query_text", 1, QUERY_PREFIX)
     nul = F.lit(None).cast("array<string>")
 
     def alert(severity: str, rule: str, description: Column, tables: Column) -> Column:
@@ -320,10 +314,21 @@ def statement_alerts(
             alert("HIGH", "DB_RECON", F.concat(F.lit("system catalog probe by "), F.col("user_db")), nul),
         ),
     )
+    return F.filter(candidates, lambda x: x.isNotNull())
+
+
+def statement_alerts(
+    flagged: DataFrame,
+    sensitive: Sequence[str] = SENSITIVE_TABLES,
+    admins: Sequence[str] = ADMIN_ACCOUNTS,
+    size: str = WINDOW,
+) -> DataFrame:
+    """The three per-statement rules in one pass: each statement yields up to three alerts."""
+    query = F.substring("query_text", 1, QUERY_PREFIX)
     w = tumbling(F.col("ts"), size)
     exploded = flagged.select(
         w.start.alias("window_start"), w.end.alias("window_end"), "user_db", query.alias("query"), "partition", "offset",
-        F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("a"),
+        F.explode(_findings(sensitive, admins)).alias("a"),
     )
     return exploded.select(
         "window_start", "window_end", F.col("a.severity").alias("severity"), F.col("a.rule").alias("rule"),
@@ -391,3 +396,43 @@ def db_user_day_profile(
         "sensitive_tables",
         F.coalesce(F.col("alerts"), F.create_map().cast("map<string,bigint>")).alias("alerts"),
     )
+
+
+def detection_by_scenario(
+    flagged: DataFrame, sensitive: Sequence[str] = SENSITIVE_TABLES, admins: Sequence[str] = ADMIN_ACCOUNTS, size: str = WINDOW
+) -> DataFrame:
+    """Which share of each scenario's statements every database rule catches, and any of them.
+
+    Statements carry the ``scenario`` that their source gave them. A rule over a user's
+    window catches all of that user's statements in it. Statements are counted per
+    window, user and rules first, so only counts meet the windows' alerts.
+    """
+    window = tumbling(F.col("ts"), size).start.alias("window_start")
+    found = F.transform(_findings(sensitive, admins), lambda a: a["rule"]).alias("found")
+    counted = flagged.select("scenario", "user_db", window, found).groupBy("scenario", "user_db", "window_start", "found").agg(F.count("*").alias("n"))
+    activity = activity_from_facts(db_activity_facts(flagged, sensitive, size))
+    per_window = {
+        "HIGH_QUERY_VOLUME": high_query_volume_from_activity(activity),
+        "HIGH_ROWS_RETURNED": high_rows_returned_from_activity(activity),
+        "MULTI_TABLE_ACCESS": multi_table_access_from_activity(activity),
+    }
+    alerts = None
+    for part in per_window.values():
+        part = part.select("window_start", "user_db", "rule")
+        alerts = part if alerts is None else alerts.unionByName(part)
+    alerts = alerts.groupBy("window_start", "user_db").agg(F.collect_set("rule").alias("window_rules"))
+    caught = F.concat("found", F.coalesce("window_rules", F.array().cast("array<string>")))
+    rows = counted.join(alerts, ["window_start", "user_db"], "left").select("scenario", "user_db", "n", caught.alias("caught"))
+
+    rules = ["TABLE_DUMP", "UNAUTHORIZED_DDL", "DB_RECON", *per_window, "ANY"]
+    hit = {rule: F.size("caught") > 0 if rule == "ANY" else F.array_contains("caught", rule) for rule in rules}
+    users = rows.groupBy("scenario", "user_db").agg(F.sum("n").alias("n"), *[F.sum(F.when(hit[rule], F.col("n")).otherwise(0)).alias(rule) for rule in rules])
+    scenarios = users.groupBy("scenario").agg(
+        F.sum("n").alias("statements"),
+        F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.sum(rule).alias("caught"), F.count_if(F.col(rule) > 0).alias("users")) for rule in rules
+        ]).alias("by_rule"),
+    )
+    return scenarios.select("scenario", "statements", F.inline("by_rule")).select(
+        "scenario", "rule", "statements", "caught", "users", (F.col("caught") / F.col("statements")).alias("caught_share")
+    )

@@ -39,6 +39,16 @@ def shop_window_facts(events: DataFrame, size: str = WINDOW) -> DataFrame:
     )
 
 
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """Facts of the same windows, gathered from several lots of events, as if from one.
+
+    ``since``, the lot that first brought the window, is the earliest.
+    """
+    return facts.groupBy("window_start", "window_end", "kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"), F.min("since").alias("since")
+    )
+
+
 def shop_stats_from_facts(facts: DataFrame) -> DataFrame:
     """One row per window: events_total, unique_users, revenue, by_action."""
     is_action = F.col("kind") == "action"
@@ -77,12 +87,13 @@ def window_table(stats: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
-def shop_summary(windows: DataFrame) -> DataFrame:
-    """Stored windows, total events and total revenue; zeros on empty input."""
+def shop_summary(windows: DataFrame, *more: Column) -> DataFrame:
+    """Stored windows, total events and total revenue, and ``more`` aggregates; zeros on empty input."""
     return windows.agg(
         F.count(F.lit(1)).alias("windows"),
         F.coalesce(F.sum("events_total"), F.lit(0)).cast("long").alias("events"),
         _cents(F.coalesce(F.sum(F.col("revenue").cast("decimal(36,2)")), F.lit(0))).alias("revenue"),
+        *more,
     )
 
 

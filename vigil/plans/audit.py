@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil import run
 from vigil.operators import audit as A
-from vigil.plans.tables import topic
-from vigil.session import configure, scratch_folder
+from vigil.operators import exposure
+from vigil.plans.tables import table, topic
+from vigil.session import configure, materialize, scratch_folder
 from vigil.sources import records as R
 
 # Noon of the day the stored tables cover: what accounts did before is their usual behaviour.
@@ -102,3 +103,17 @@ def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_account_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses and tables that accounts first use in the second half of the day."""
     return A.first_uses(flagged_statements(spark, data_dir), LEARN_UNTIL)
+
+
+def detection_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each traffic scenario's statements that every database rule catches."""
+    decoded = R.decode_audit(topic(spark, data_dir, "audit_topic"), {"scenario": "unknown"})
+    return A.detection_by_scenario(A.with_flags(R.accepted(decoded)))
+
+
+def breach_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and employees whose data full table reads exposed."""
+    reads = materialize(A.full_reads(flagged_statements(spark, data_dir)).select("ts", "hit_tables"))
+    return exposure.breach_exposure(
+        reads, exposure.held_rows(*(table(spark, data_dir, name) for name in ("client_accounts", "paiements", "contrats", "employes")))
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil import run
 from vigil.operators import shop as S
 from vigil.plans.tables import topic
+from vigil.session import configure, scratch_folder
 from vigil.sources import records as R
 
 
@@ -41,3 +43,9 @@ def action_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_shop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.latest_shop_windows(S.window_table(shop_stats(spark, data_dir)))
+
+
+def live_shop_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the live window table saw after each hour of received records."""
+    configure(spark)
+    return run.live_shop_table(spark, f"{data_dir.rstrip('/')}/shop_topic.parquet", scratch_folder(spark))

@@ -9,6 +9,7 @@ resuming never counts a record twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -27,6 +28,7 @@ from vigil.sources import access_log as L
 from vigil.sources import records as R
 from vigil.sources.topics import keyed_json, messages, read_topic_table, stream_topic_table, unpublished
 from vigil.streaming import jobs as J
+from vigil.streaming import live
 from vigil.streaming.versioned import latest_rows, read_latest, read_snapshot, read_versions, write_snapshot, write_version
 
 
@@ -102,6 +104,33 @@ def shop_stats(
     return windows, actions
 
 
+def live_shop_table(spark: SparkSession, source: str, out: str, merge_every: int = 12) -> DataFrame:
+    """Keep the shop window table current, one hour of received records after the other.
+
+    After each hour the table under ``out`` holds every window so far, counting all
+    of its records. Returns one row per hour: what the table held then, how many
+    windows the hour brought and how many earlier ones it corrected. Running again
+    repeats the newest hour, which may have been incomplete, and goes on from there.
+    """
+    table, reports = _p(out, "windows"), _p(out, "hours")
+    records = read_topic_table(spark, source).where("timestamp IS NOT NULL")
+    newest = live.stored_facts(spark, table).agg(F.max("version")).first()[0]
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    received_in = records.select(hour.alias("hour")).distinct()
+    for (number,) in sorted((received_in if newest is None else received_in.where(F.col("hour") >= newest)).collect()):
+        start, end = (dt.datetime.fromtimestamp(3600 * n, dt.timezone.utc) for n in (number, number + 1))
+        lot = records.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+        live.upsert_windows(lot, table, number, merge_versions=newest is not None and number % merge_every == 0)
+        newest = number
+        report = S.shop_summary(
+            live.windows(spark, table),
+            F.count_if(F.col("since") == number).alias("added"),
+            F.count_if((F.col("changed") == number) & (F.col("since") < number)).alias("corrected"),
+        )
+        write_version(report.select(F.lit(end).alias("as_of"), "*"), reports, number)
+    return read_versions(spark, reports).drop("version")
+
+
 def db_detection(
     spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "7 hours",
     sensitive: Sequence[str] = A.SENSITIVE_TABLES, admins: Sequence[str] = A.ADMIN_ACCOUNTS,

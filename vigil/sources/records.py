@@ -8,6 +8,9 @@ and accepted plus rejected always equals the input.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,17 +142,18 @@ def decode_shop(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_audit(records: DataFrame) -> DataFrame:
+def decode_audit(records: DataFrame, labels: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """Audited SQL statements, with defaults for absent fields.
 
     user_db ``unknown``, query_text and ip_source empty, rows_returned 0;
     query_type is the value's, else the upper-cased first word of the text,
     else empty. Event time is the value's ISO 8601 ``ts``, else the broker
-    timestamp.
+    timestamp. ``labels`` names further text fields to keep, each with its default.
     """
     v = F.col("_v")
     df = _once(
         _with_object(records),
+        *[F.coalesce(get_text(v, f"$.{name}"), F.lit(default)).alias(name) for name, default in labels.items()],
         F.col("partition"),
         F.col("offset"),
         F.coalesce(parse_iso_time(get_text(v, "$.ts")), F.col("timestamp")).alias("ts"),
@@ -172,6 +176,7 @@ def decode_audit(records: DataFrame) -> DataFrame:
         F.coalesce("_qt", first_word).alias("query_type"),
         "rows_returned",
         "duration_ms",
+        *labels,
         F.when(F.col("_bad"), F.lit(NOT_JSON_OBJECT)).alias("reason"),
     )
 
