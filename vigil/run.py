@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,10 +167,16 @@ def event_normalization(
     old ones. Running again adds only what is new. Rejects lie beside each source's output, and ingest counts
     cover all records so far.
     """
-    web_alerts = web_detection(spark, web_source, _p(out, "web"), _p(checkpoint, "web"))
-    db_alerts = db_detection(spark, audit_source, _p(out, "db"), _p(checkpoint, "db"))
-    _rejects_stream(spark, R.decode_host_alerts, host_source, _p(out, "wazuh"), _p(checkpoint, "wazuh"))
-    stream_events(spark, web_source, host_source, out, checkpoint)
+    with ThreadPoolExecutor() as pool:  # no source waits for another one's micro-batches
+        web = pool.submit(web_detection, spark, web_source, _p(out, "web"), _p(checkpoint, "web"))
+        db = pool.submit(db_detection, spark, audit_source, _p(out, "db"), _p(checkpoint, "db"))
+        others = [
+            pool.submit(_rejects_stream, spark, R.decode_host_alerts, host_source, _p(out, "wazuh"), _p(checkpoint, "wazuh")),
+            pool.submit(stream_events, spark, web_source, host_source, out, checkpoint),
+        ]
+        web_alerts, db_alerts = web.result(), db.result()
+        for other in others:
+            other.result()
     alerts = N.normalize_web_alerts(web_alerts).unionByName(N.normalize_db_alerts(db_alerts, db_host))
     write_snapshot(N.with_event_date(alerts), _p(out, "events"), partition_by=["event_date"])
     web_dec, host_dec = R.decode_web(read_topic_table(spark, web_source)), R.decode_host_alerts(read_topic_table(spark, host_source))
