@@ -38,6 +38,12 @@ def test_audit_log_of_a_stored_topic(spark, data_root):
     assert n == ids == expected and least == 1
 
 
+def test_audit_log_of_a_topic_stored_as_a_folder(spark, tmp_path):
+    made = [audit_statement("ann", "SELECT * FROM clients", at(k)) for k in range(4)]
+    topic_frame(spark, "db-queries", made).repartition(2).write.parquet(str(tmp_path / "audit_topic.parquet"))
+    assert audit.audit_trail(spark, str(tmp_path)).count() == 4
+
+
 def test_first_uses_after_the_learning_period(spark):
     made = [
         audit_statement("ann", "SELECT * FROM clients", at(0)),

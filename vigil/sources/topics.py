@@ -26,16 +26,15 @@ def read_topic_table(spark: SparkSession, *paths: str) -> DataFrame:
 def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored topic folder read as a stream, new files becoming new micro-batches.
 
-    A path naming one ``.parquet`` file is streamed from its folder, filtered
-    to that file name.
+    A path ending in ``.parquet`` may be one file or a folder of files. It is read
+    as a pattern that matches only itself, since a stream takes a file no other way.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stripped = path.rstrip("/")
     if stripped.endswith(".parquet"):
-        folder, name = stripped.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        return reader.parquet(stripped.removesuffix(".parquet") + "[.]parquet")
     return reader.parquet(path)
 
 
