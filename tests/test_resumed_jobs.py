@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import at, audit_statement, topic_frame, web_request
 from vigil import run
 from vigil.operators import normalize as N
+from vigil.plans.events import event_table_rerun
 
 
 def test_complete_window_withdraws_its_early_alert(spark, tmp_path):
@@ -38,6 +39,18 @@ def test_event_table_of_two_slices_equals_one_run(spark, tmp_path):
     assert tables["whole"] == tables["sliced"] and len(tables["whole"]) >= 6
 
 
+def test_event_table_of_topics_stored_as_folders(spark, tmp_path):
+    topics = {
+        "weblog_topic": [web_request("10.0.0.1", at(k), status=500) for k in range(4)],
+        "audit_topic": [audit_statement("u", "DROP TABLE clients", at(1)), audit_statement("u", "SELECT 1", at(2))],
+        "hostalert_topic": [{"timestamp": at(3).isoformat(), "rule": {"id": "5720", "level": 10, "groups": []}, "agent": {"name": "a"}}],
+    }
+    for name, values in topics.items():
+        topic_frame(spark, "topic", values).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    kinds = [r["rule"] or r["source_type"] for r in event_table_rerun(spark, str(tmp_path)).collect()]
+    assert len(kinds) == 7 and {"HIGH_5XX_RATE", "UNAUTHORIZED_DDL"} <= set(kinds)
+
+
 def test_second_bulk_load_adds_nobody(spark, data_root, tmp_path):
     accounts, imports = str(tmp_path / "accounts"), os.path.join(data_root, "sf0.001", "client_imports.parquet")
     spark.read.parquet(os.path.join(data_root, "sf0.001", "client_accounts.parquet")).write.parquet(accounts)
