@@ -51,6 +51,23 @@ def test_event_table_of_topics_stored_as_folders(spark, tmp_path):
     assert len(kinds) == 7 and {"HIGH_5XX_RATE", "UNAUTHORIZED_DDL"} <= set(kinds)
 
 
+def test_event_job_runs_one_micro_batch_for_new_records(spark, tmp_path):
+    host = {"timestamp": at(3).isoformat(), "rule": {"id": "5720", "level": 10, "groups": []}, "agent": {"name": "a"}}
+    values = [
+        [web_request("10.0.0.1", at(1), status=500), web_request("10.0.0.1", at(2)), b"cut {"],
+        [audit_statement("u", "DROP TABLE clients", at(1))],
+        [host, host, b"{"],
+    ]
+    sources = [str(tmp_path / name) for name in ("web", "audit", "host")]
+    for source, made in zip(sources, values):
+        topic_frame(spark, "topic", made).write.parquet(source)
+    out = tmp_path / "out"
+    run.event_normalization(spark, *sources, str(out), str(tmp_path / "ck"))
+    assert sorted(path.name for path in (out / "web" / "web_alerts").glob("version=*")) == ["version=0", "version=1"]
+    counts = {r["source_type"]: (r["indexed"], r["skipped"], r["rejected"]) for r in spark.read.parquet(str(out / "ingest_counts")).collect()}
+    assert counts == {"web": (1, 1, 1), "wazuh": (2, 0, 1), "db": (1, 0, 0), "security": (1, 0, 0)}
+
+
 def test_second_bulk_load_adds_nobody(spark, data_root, tmp_path):
     accounts, imports = str(tmp_path / "accounts"), os.path.join(data_root, "sf0.001", "client_imports.parquet")
     spark.read.parquet(os.path.join(data_root, "sf0.001", "client_accounts.parquet")).write.parquet(accounts)
