@@ -190,3 +190,14 @@ def test_null_ids_leave_large_ids_exact(spark):
     model = language.fit(docs.withColumn("lang", F.lit("x")))
     for result in (language.predict(docs, model), toxicity.severity(docs, toxicity.Severity({}, np.array([30.0]))), licenses.scan(docs), packing.pieces(docs, VOCABULARY), simhash.near_duplicates(docs)):
         assert big in {r["doc_id"] for r in result.collect()}
+
+
+def test_language_statistics_reach_the_driver_as_columns(spark, monkeypatch):
+    made = [(k, "ab"[k % 2], f"{word} made up text {k}") for k, word in enumerate(["alpha", "beta"] * 20)]
+    docs = spark.createDataFrame(made, "doc_id long, lang string, text string")
+    fetched = []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda frame: fetched.append(collect(frame)) or fetched[-1])
+    model = language.fit(docs)
+    assert model.names == ["a", "b"] and len(model.orders[4][0]) > 10
+    assert max(map(len, fetched)) <= 2  # row objects: only the number of texts of each language

@@ -133,7 +133,7 @@ def fit(docs: DataFrame, per_language: int = 1500, least: int = 8) -> Languages:
     counts = counts.groupBy("lang", "length", "gram").agg(F.sum("n").alias("n"))
     seen = F.sum("n").over(Window.partitionBy("length", F.shiftright("gram", 8)))
     kept = counts.withColumn("seen", seen).where((F.col("length") == 1) | (F.col("seen") >= least))
-    return Languages(kept.drop("seen").toPandas())
+    return Languages(kept.drop("seen").toArrow().to_pandas())  # as columns, since row objects take several times the memory
 
 
 def predict(docs: DataFrame, model: Languages) -> DataFrame:
